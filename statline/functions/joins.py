@@ -1,0 +1,29 @@
+"""Joins against small lookup tables, broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast; larger ones take a shuffle join, where
+# adaptive execution can still split skewed partitions.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``df`` to ``lookup``, broadcasting ``lookup`` only if it has at most the given rows.
+
+    The count is an action on the lookup side only; it is cheap because lookups are aggregates
+    or dimension tables.
+    """
+    small = lookup.count() <= max_broadcast_rows
+    right = F.broadcast(lookup) if small else lookup
+    return df.join(right, on, how)
