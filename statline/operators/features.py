@@ -108,9 +108,8 @@ def quantile_bins(
     if labels is not None:
         if len(labels) != q:
             raise ValueError("need one label per bin")
-        out = out.withColumn(
-            label_col, F.element_at(F.array(*[F.lit(v) for v in labels]), F.col(code_col) + 1)
-        )
+        label = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col(code_col) + 1)
+        out = out.withColumn(label_col, F.when(F.col(code_col).isNotNull(), label))
     return out
 
 

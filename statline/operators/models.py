@@ -12,6 +12,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from statline.functions.columns import col
 
 ROWS_PER_TRAINING_PARTITION = 250_000
+MIN_ROWS_PER_TRAINING_PARTITION = 2_000
 
 
 def as_vector(df: DataFrame, array_col: str, out: str = "vec", fill: float = 0.0) -> DataFrame:
@@ -34,13 +38,19 @@ def as_vector(df: DataFrame, array_col: str, out: str = "vec", fill: float = 0.0
 
 
 def stable_layout(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """Hash-partition on the key into ceil(rows / 250k) partitions, sorted by key inside each.
+    """Hash-partition on the key, sorted by key inside each partition.
 
-    Partition contents and order then depend only on the data, which makes seeded fits
-    (bootstrap samples, tree splits) repeatable.
+    About 250k rows per partition, but no fewer partitions than cores while each keeps at
+    least 2k rows. Partition contents and order then depend only on the data and the core
+    count, which makes seeded fits (bootstrap samples, tree splits) repeatable.
     """
     n = rows if rows is not None else df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(
+        1,
+        math.ceil(n / ROWS_PER_TRAINING_PARTITION),
+        min(cores, math.ceil(n / MIN_ROWS_PER_TRAINING_PARTITION)),
+    )
     return df.repartition(parts, col(key)).sortWithinPartitions(col(key))
 
 
@@ -93,6 +103,7 @@ def random_forest(
         bootstrap=True,
         seed=seed,
         maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return rf.fit(train)
 
@@ -179,24 +190,41 @@ def classifier_scores(pred: DataFrame, label: str, prediction: str = "prediction
     return ClassifierScores((c["tp"] + c["tn"]) / n if n else 0.0, f1, auc, precision, recall)
 
 
+def _run_parallel(jobs, parallelism: int):
+    """Run independent Spark fits from a few driver threads; results in job order.
+
+    Small fits leave most cores idle between their many short jobs, so several fits share the
+    cluster at once. Each thread keeps the caller's local properties (job group, pool).
+    """
+    if parallelism <= 1 or len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def cross_validate(
     estimator: Estimator,
     df: DataFrame,
     label: str,
     fold_col: str = "fold",
     folds: int = 10,
+    parallelism: int = 4,
 ) -> ClassifierScores:
     """Unweighted mean over folds of the held-out classifier scores.
 
     ``df`` carries a fold number per row (see ``stratified_folds``); each fold is scored by a
-    model fitted on the others.
+    model fitted on the others. Folds are fitted ``parallelism`` at a time.
     """
-    per_fold = []
-    for k in range(folds):
-        train = df.where(F.col(fold_col) != k)
-        test = df.where(F.col(fold_col) == k)
-        model = estimator.fit(train)
-        per_fold.append(classifier_scores(model.transform(test), label))
+
+    def fold_job(k: int):
+        def run() -> ClassifierScores:
+            model = estimator.copy().fit(df.where(F.col(fold_col) != k))
+            return classifier_scores(model.transform(df.where(F.col(fold_col) == k)), label)
+
+        return run
+
+    per_fold = _run_parallel([fold_job(k) for k in range(folds)], parallelism)
     names = ("accuracy", "f1", "roc_auc", "precision", "recall")
     return ClassifierScores(*(sum(getattr(s, a) for s in per_fold) / len(per_fold) for a in names))
 
@@ -207,6 +235,12 @@ def r2_expr(actual: Column, predicted: Column) -> tuple[Column, Column]:
     return F.sum(e * e), F.var_pop(actual) * F.count(actual)
 
 
+def _r2(sse: float | None, sst: float | None) -> float:
+    if sst:
+        return 1.0 - sse / sst
+    return 1.0 if not sse else 0.0
+
+
 def validation_curve(
     estimator: Estimator,
     df: DataFrame,
@@ -215,30 +249,37 @@ def validation_curve(
     values: Sequence,
     fold_col: str = "fold",
     folds: int = 10,
+    parallelism: int = 4,
 ) -> list[tuple[object, float, float]]:
     """Mean training and held-out R squared for each parameter value, over the folds.
 
-    Per fold, ``fitMultiple`` trains one model per value; the training and held-out
-    predictions of all values are scored in one grouped aggregate.
+    Every (fold, value) fit is independent; fits run ``parallelism`` at a time, and each scores
+    its training and held-out rows in one grouped aggregate.
     """
-    sums: dict[object, list[float]] = {v: [0.0, 0.0] for v in values}
-    maps = [{param: v} for v in values]
-    for k in range(folds):
-        train = df.where(F.col(fold_col) != k)
-        test = df.where(F.col(fold_col) == k)
-        scored = None
-        for idx, model in estimator.fitMultiple(train, maps):
-            for part, rows in (("train", train), ("validation", test)):
-                p = model.transform(rows).select(
-                    F.lit(idx).alias("__v"), F.lit(part).alias("__part"),
-                    col(label).cast("double").alias("__y"), F.col("prediction").alias("__p"),
-                )
-                scored = p if scored is None else scored.unionByName(p)
-        sse, sst = r2_expr(F.col("__y"), F.col("__p"))
-        for r in scored.groupBy("__v", "__part").agg(sse.alias("sse"), sst.alias("sst")).collect():
-            r2 = 1.0 - r["sse"] / r["sst"] if r["sst"] else (1.0 if r["sse"] == 0 else 0.0)
-            sums[values[r["__v"]]][0 if r["__part"] == "train" else 1] += r2
-    return [(v, sums[v][0] / folds, sums[v][1] / folds) for v in values]
+
+    def fit_job(k: int, v):
+        def run() -> tuple[float, float]:
+            train = df.where(F.col(fold_col) != k)
+            model = estimator.copy({param: v}).fit(train)
+            scored = model.transform(df).select(
+                F.when(F.col(fold_col) == k, "validation").otherwise("train").alias("__part"),
+                col(label).cast("double").alias("__y"),
+                F.col("prediction").alias("__p"),
+            )
+            sse, sst = r2_expr(F.col("__y"), F.col("__p"))
+            got = {r["__part"]: _r2(r["sse"], r["sst"]) for r in
+                   scored.groupBy("__part").agg(sse.alias("sse"), sst.alias("sst")).collect()}
+            return got.get("train", 0.0), got.get("validation", 0.0)
+
+        return run
+
+    combos = [(k, v) for v in values for k in range(folds)]
+    results = _run_parallel([fit_job(k, v) for k, v in combos], parallelism)
+    out = []
+    for v in values:
+        scores = [r for (k, vv), r in zip(combos, results) if vv == v]
+        out.append((v, sum(s[0] for s in scores) / folds, sum(s[1] for s in scores) / folds))
+    return out
 
 
 __all__ = [

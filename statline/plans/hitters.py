@@ -64,7 +64,7 @@ SPLIT_SEED = 17
 TEST_SIZE = 0.20
 FOREST_SEED = 42
 FOREST_TREES = 100
-FOREST_MAX_DEPTH = 10
+FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 32
 CURVE_DEPTHS = (2, 4, 6, 8, 10)
 FOLDS = 10
@@ -275,7 +275,7 @@ def prediction_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def random_forest_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test RMSE of the 100-tree forest (depth 10, 32 split bins per feature, seed 42)."""
+    """Test RMSE of the 100-tree forest (depth 8, 32 split bins per feature, seed 42)."""
     _, train, test = _train_test(spark, tables_dir)
     forest = _forest(train)
     scores = models.regression_metrics(forest.transform(test), "label", "prediction")
@@ -333,7 +333,7 @@ def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataF
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
-        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     curve = models.validation_curve(rf, folded, "label", rf.maxDepth, list(CURVE_DEPTHS), "fold", FOLDS)
     folded.unpersist()
