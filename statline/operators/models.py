@@ -54,6 +54,32 @@ def stable_layout(df: DataFrame, key: str, rows: int | None = None) -> DataFrame
     return df.repartition(parts, col(key)).sortWithinPartitions(col(key))
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def tree_memory_mb(spark, concurrent_fits: int = 1) -> int:
+    """Memory for a forest's per-task split statistics (``maxMemoryInMB``), from the heap size.
+
+    Every concurrently running task holds one such buffer, so the budget is the execution share
+    of an executor heap divided by its task slots (in local mode all slots share the driver).
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if (sc.master or "").startswith("local"):
+        heap = _memory_mb(conf.get("spark.driver.memory", "1g"))
+        slots = sc.defaultParallelism
+    else:
+        heap = _memory_mb(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1"))
+    budget = int(heap * 0.6 / max(slots, 1) / 2 / max(concurrent_fits, 1))
+    return max(16, min(1024, budget))
+
+
 def linear_regression(train: DataFrame, features: str = "vec", label: str = "label") -> Model:
     """Ordinary least squares with an intercept and no penalty (normal equations).
 
@@ -86,6 +112,7 @@ def random_forest(
     max_depth: int = 10,
     max_bins: int = 32,
     seed: int = 42,
+    memory_mb: int | None = None,
 ) -> Model:
     """Regression forest: bootstrapped trees that consider every feature at each split.
 
@@ -102,8 +129,8 @@ def random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
-        maxMemoryInMB=1024,
         cacheNodeIds=True,
+        maxMemoryInMB=memory_mb or tree_memory_mb(train.sparkSession),
     )
     return rf.fit(train)
 

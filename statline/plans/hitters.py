@@ -68,6 +68,7 @@ FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 32
 CURVE_DEPTHS = (2, 4, 6, 8, 10)
 FOLDS = 10
+CURVE_PARALLELISM = 4
 RARE_PERC = 0.01
 
 
@@ -333,9 +334,10 @@ def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataF
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
-        cacheNodeIds=True,
+        cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark, CURVE_PARALLELISM),
     )
-    curve = models.validation_curve(rf, folded, "label", rf.maxDepth, list(CURVE_DEPTHS), "fold", FOLDS)
+    curve = models.validation_curve(rf, folded, "label", rf.maxDepth, list(CURVE_DEPTHS), "fold", FOLDS,
+                                     CURVE_PARALLELISM)
     folded.unpersist()
     return spark.createDataFrame(
         [(int(d), tr, va) for d, tr, va in curve],

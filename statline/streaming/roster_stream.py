@@ -13,7 +13,6 @@ because a file is headed or not by its line 1.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statline.sources import roster
@@ -33,8 +32,11 @@ def start_roster_ingest(
     unique = lines.dropDuplicates(["file_name", "line_no"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = roster.classify_lines(batch).where(F.col("kind") != "header")
+        # The parse reads the batch twice (lines, and line 1 of each file); keep it once.
+        batch.persist()
+        classified = roster.classify_lines(batch)
         classified.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/batch={batch_id}")
+        batch.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
