@@ -43,9 +43,9 @@ def pairwise_r(df: DataFrame, xs: dict[str, Column], pairs: Sequence[tuple[str,
         "p int, col_a string, col_b string, same boolean",
     )
     r = F.try_divide(F.col("cov"), F.col("sa") * F.col("sb"))
-    r = F.when(F.col("same"), F.when(F.col("sa") > 0, F.lit(1.0))).otherwise(
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    )
+    # greatest/least skip nulls, so clamp only a defined r.
+    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    r = F.when(F.col("same"), F.when(F.col("sa") > 0, F.lit(1.0))).otherwise(clamped)
     return F.broadcast(labels).join(stats, "p", "left").select("col_a", "col_b", r.alias("r"))
 
 
