@@ -85,13 +85,17 @@ def unpivot_columns(
 
 
 def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key where rows equal in the key are exact copies.
+    """One row per key, for tables where rows equal in the key are exact copies.
 
-    Planned as a hash aggregate with a map-side partial step, so a key copied many times is
-    collapsed inside each task before anything is shuffled.
+    Because copies are whole-row equal, this is a hash aggregate on all projected columns (no
+    sort-based ``first`` over text), with a map-side partial step: a key copied many times is
+    collapsed inside each task before anything is shuffled. Project the needed columns first.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not in the frame: {missing}")
+    return df.distinct()
 
 
 def spread(df: DataFrame) -> DataFrame:

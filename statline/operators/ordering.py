@@ -42,7 +42,7 @@ def smallest_keys(df: DataFrame, key: str, n: int, descending: bool = False) ->
 
 
 def head_tail(df: DataFrame, key: str, n: int = 5, cols: Sequence[str] = ()) -> DataFrame:
-    """First and last ``n`` records by ``key`` (rows equal in the key are copies).
+    """First and last ``n`` records by ``key`` (rows equal in the key are exact copies).
 
     Returns ``end`` ('head' or 'tail'), the key and ``cols``. The key filters are literals, so
     the final read of the records is pushed to the scan.
@@ -50,7 +50,7 @@ def head_tail(df: DataFrame, key: str, n: int = 5, cols: Sequence[str] = ()) ->
     head = smallest_keys(df, key, n)
     tail = smallest_keys(df, key, n, descending=True)
     picked = df.where(col(key).isin(head + tail)).select(col(key), *[col(c) for c in cols])
-    picked = picked.dropDuplicates([key])
+    picked = picked.distinct()
     return picked.where(col(key).isin(head)).select(F.lit("head").alias("end"), "*").unionByName(
         picked.where(col(key).isin(tail)).select(F.lit("tail").alias("end"), "*")
     )

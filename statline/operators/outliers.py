@@ -61,6 +61,26 @@ def iqr_bounds(df: DataFrame, cols: Sequence[str], floor: float = 0.0) -> DataFr
     return _fences_frame(df, fit_fences(df, cols, 0.25, 0.75, floor))
 
 
+def prefilter(df: DataFrame, name: str, fence: tuple[float | None, float | None]) -> DataFrame:
+    """A filter on the stored column that Parquet can use to skip row groups.
+
+    It keeps every outlier (and NaN, which compares above every number); the exact test on the
+    NaN-cleaned value follows it.
+    """
+    lo, up = fence
+    conds = []
+    if lo is not None:
+        conds.append(col(name) < F.lit(lo))
+    if up is not None:
+        conds.append(col(name) > F.lit(up))
+    if not conds:
+        return df.limit(0)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond | c
+    return df.where(cond)
+
+
 def below(x: Column, low: float | None) -> Column:
     return F.lit(False) if low is None else (x < F.lit(low))
 
@@ -135,14 +155,14 @@ def outlier_rows(
 ) -> DataFrame:
     """Records whose value is an outlier: key, value and side ('low' or 'high').
 
-    Rows equal in the key are copies and appear once.
+    Rows equal in the key are exact copies and appear once.
     """
     fence = fit_fences(df, [name], q1, q3, floor)[name]
     x = present_double(df, name)
     return (
-        df.where(is_outlier(x, fence))
+        prefilter(df, name, fence).where(is_outlier(x, fence))
         .select(col(key), x.alias(name), F.when(below(x, fence[0]), "low").otherwise("high").alias("side"))
-        .dropDuplicates([key])
+        .distinct()
     )
 
 
@@ -160,12 +180,12 @@ def outlier_preview(
     ``limit`` distinct outlying keys, else all of them."""
     fence = fit_fences(df, [name], q1, q3, floor)[name]
     x = present_double(df, name)
-    outlying = df.where(is_outlier(x, fence)).select(col(key), x.alias(name))
+    outlying = prefilter(df, name, fence).where(is_outlier(x, fence)).select(col(key), x.alias(name))
     m = outlying.agg(F.count_distinct(col(key))).first()[0]
     if m > limit:
         keys = smallest_keys(outlying, key, head)
         outlying = outlying.where(col(key).isin(keys))
-    return outlying.dropDuplicates([key])
+    return outlying.distinct()
 
 
 def remove_outliers(

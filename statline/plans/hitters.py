@@ -39,7 +39,7 @@ from statline.operators import (
     profile,
 )
 from statline.functions.quantiles import approx_quantiles
-from statline.session import new_path, write_table
+from statline.session import cached, new_path, write_table
 from statline.sources import roster
 from statline.sources.tables import read_table
 
@@ -128,8 +128,8 @@ def split_records(df: DataFrame) -> DataFrame:
 
 def training_rows(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The model table: record_id, split, features (19 doubles), label, plus ``keep``."""
-    recs = records(spark, tables_dir, STAT_COLUMNS + tuple(keep))
-    cleaned = write_table(clean_records(recs, keep), "clean_salary_table")
+    with cached(records(spark, tables_dir, STAT_COLUMNS + tuple(keep))) as recs:
+        cleaned = write_table(clean_records(recs, keep), "clean_salary_table")
     scaled = scale_features(derive_features(cleaned))
     split = split_records(scaled)
     vec = F.array(*[F.col(c).cast("double") for c in PREDICTORS])
@@ -185,46 +185,50 @@ def roster_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_salary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned table, written: salary clipped and filled, counts filled, as doubles."""
-    recs = records(spark, tables_dir, STAT_COLUMNS)
-    return write_table(clean_records(recs), "clean_salary_table")
+    with cached(records(spark, tables_dir, STAT_COLUMNS)) as recs:
+        return write_table(clean_records(recs), "clean_salary_table")
 
 
 def salary_by_league_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cleaned salary per stored league value, with filled and clipped counts."""
-    recs = records(spark, tables_dir, STAT_COLUMNS + ("league",))
-    cleaned = clean_records(recs, keep=("league",))
-    return (
-        cleaned.where(F.col("league").isNotNull())
-        .groupBy("league")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("was_imputed").alias("imputed"),
-            F.count_if("was_clipped").alias("clipped"),
-            F.avg(TARGET).alias("mean_salary"),
+    with cached(records(spark, tables_dir, STAT_COLUMNS + ("league",))) as recs:
+        cleaned = clean_records(recs, keep=("league",))
+        out = (
+            cleaned.where(F.col("league").isNotNull())
+            .groupBy("league")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if("was_imputed").alias("imputed"),
+                F.count_if("was_clipped").alias("clipped"),
+                F.avg(TARGET).alias("mean_salary"),
+            )
         )
-    )
+        return write_table(out, "salary_by_league_cleaned")
+
+
+def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned records, written once so the derived steps read them instead of the raw table."""
+    with cached(records(spark, tables_dir, STAT_COLUMNS)) as recs:
+        return write_table(clean_records(recs), "clean_salary_table")
 
 
 def derive_salary_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = clean_records(records(spark, tables_dir, STAT_COLUMNS))
-    return derive_features(cleaned).select(
+    return derive_features(_cleaned(spark, tables_dir)).select(
         KEY, "hit_rate", "power_product", "tier_code", "tier_label"
     )
 
 
 def salary_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cleaned salary and record count per power-product tier."""
-    cleaned = clean_records(records(spark, tables_dir, STAT_COLUMNS))
     return (
-        derive_features(cleaned)
+        derive_features(_cleaned(spark, tables_dir))
         .groupBy("tier_code", "tier_label")
         .agg(F.count(F.lit(1)).alias("n_records"), F.avg(TARGET).alias("mean_salary"))
     )
 
 
 def scale_salary_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = clean_records(records(spark, tables_dir, STAT_COLUMNS))
-    scaled = scale_features(derive_features(cleaned))
+    scaled = scale_features(derive_features(_cleaned(spark, tables_dir)))
     return scaled.select(KEY, *SCALED_COLUMNS, TARGET, "tier_code")
 
 
@@ -234,8 +238,8 @@ def salary_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = records(spark, tables_dir, [KEY])
-    return split_records(recs).select(KEY, "split")
+    keys = seasons(spark, tables_dir).select(KEY).distinct()
+    return split_records(keys).select(KEY, "split")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -540,8 +544,11 @@ def clean_all_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame
     """Cap every stat column at median-based fences (fitted on all rows), then mean-fill."""
     df = seasons(spark, tables_dir)
     recs = records(spark, tables_dir, STAT_COLUMNS)
-    capped = outliers.cap_outliers(recs, STAT_COLUMNS, 0.5, 0.95, fit_on=df)
-    return missing.impute_mean(capped, STAT_COLUMNS).select(KEY, *STAT_COLUMNS)
+    with cached(outliers.cap_outliers(recs, STAT_COLUMNS, 0.5, 0.95, fit_on=df)) as capped:
+        return write_table(
+            missing.impute_mean(capped, STAT_COLUMNS).select(KEY, *STAT_COLUMNS),
+            "clean_all_numeric_columns",
+        )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -659,3 +666,28 @@ def team_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mean_salary",
     )
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs: players
+
+
+def salary_by_bats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batting side of the players table: players, their stat records and mean salary.
+
+    Stat records are first reduced to one row per player (records, present salaries and their
+    sum), so the join with the players table is one row per player on each side; players with
+    no stat rows count with zero records, and a missing side is its own group.
+    """
+    recs = records(spark, tables_dir, ("player_id", TARGET))
+    s = present_double(recs, TARGET)
+    per_player = recs.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count(s).alias("n_salary"), F.sum(s).alias("sum_salary")
+    )
+    players = read_table(spark, tables_dir, "players").select("player_id", "bats")
+    joined = players.join(per_player, "player_id", "left")
+    return joined.groupBy("bats").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
+        F.try_divide(F.sum("sum_salary"), F.sum("n_salary")).alias("mean_salary"),
+    )

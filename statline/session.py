@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -55,3 +58,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in executor memory (spilling to disk) while several passes read it.
+
+    Used where fitting statistics needs a few aggregates over the same de-duplicated rows;
+    a lost executor's blocks are recomputed from the lineage. Released on exit, after which
+    any remaining lazy result recomputes from the source.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
