@@ -1,0 +1 @@
+"""Column helpers, exact and approximate order statistics, and size-checked joins."""

@@ -1,0 +1 @@
+"""Table operators: profiling, missing values, outliers, correlation, features, encoding, ordering and models."""

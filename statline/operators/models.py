@@ -37,7 +37,9 @@ def as_vector(df: DataFrame, array_col: str, out: str = "vec", fill: float = 0.0
     return df.withColumn(out, array_to_vector(filled))
 
 
-def stable_layout(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+def stable_layout(
+    df: DataFrame, key: str, rows: int | None = None, max_parts: int | None = None
+) -> DataFrame:
     """Hash-partition on the key, sorted by key inside each partition.
 
     About 250k rows per partition, but no fewer partitions than cores while each keeps at

@@ -333,7 +333,9 @@ def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataF
     """Mean train and held-out R squared of the forest per maximum depth, over ten folds."""
     training = _model_input(training_rows(spark, tables_dir))
     n = training.count()
-    folded = ordering.stratified_folds(models.stable_layout(training, KEY, n), KEY, None, FOLDS)
+    cores = spark.sparkContext.defaultParallelism
+    layout = models.stable_layout(training, KEY, n, max_parts=max(1, cores // CURVE_PARALLELISM))
+    folded = ordering.stratified_folds(layout, KEY, None, FOLDS)
     folded = folded.cache()
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,

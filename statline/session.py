@@ -40,14 +40,15 @@ def new_path(spark: SparkSession, kind: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (to ``path`` or a fresh shared folder) and read it back.
+    """Write ``df`` as Parquet (to ``path``, which must not exist, or a fresh shared folder) and
+    read it back.
 
     Reading back cuts the lineage, so later steps start from the written files and an executor
     loss re-reads them instead of recomputing the whole plan.
     """
     spark = df.sparkSession
     target = path or new_path(spark, "tables", name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -36,6 +36,8 @@ def start_league_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only a replay of this same micro-batch (after a failure before its commit) finds the
+        # folder already there; it then rewrites the stream's own output of that batch.
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch).option(

@@ -32,6 +32,8 @@ def start_roster_ingest(
     unique = lines.dropDuplicates(["file_name", "line_no"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only a replay of this same micro-batch (after a failure before its commit) finds the
+        # folder already there; it then rewrites the stream's own output of that batch.
         # The parse reads the batch twice (lines, and line 1 of each file); keep it once.
         batch.persist()
         classified = roster.classify_lines(batch)
