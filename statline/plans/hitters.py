@@ -693,3 +693,29 @@ def salary_by_bats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
         F.try_divide(F.sum("sum_salary"), F.sum("n_salary")).alias("mean_salary"),
     )
+
+
+def salary_by_player_career(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player of the players table: stat records, distinct seasons, first and last season,
+    the largest career hits total seen, and mean salary; players without stat rows included.
+
+    Stat records are reduced to one row per player before the join, so both sides of the join
+    hold one row per player and are co-partitioned by the shuffle on ``player_id``.
+    """
+    recs = records(spark, tables_dir, ("player_id", "season", "c_hits", TARGET))
+    s = present_double(recs, TARGET)
+    per_player = recs.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("season").alias("n_seasons"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.max("c_hits").alias("max_c_hits"),
+        F.avg(s).alias("mean_salary"),
+    )
+    players = read_table(spark, tables_dir, "players").select("player_id", "full_name", "bats", "country")
+    return players.join(per_player, "player_id", "left").select(
+        "player_id", "full_name", "bats", "country",
+        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
+        F.coalesce("n_seasons", F.lit(0)).cast("bigint").alias("n_seasons"),
+        "first_season", "last_season", "max_c_hits", "mean_salary",
+    )
