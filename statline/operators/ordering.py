@@ -18,6 +18,8 @@ from statline.functions.quantiles import present_counts, select_ranks
 from statline.session import reliable_checkpoint
 
 TOP_K_SCAN_LIMIT = 100_000
+# Stratified folds cut each class separately; a label with more classes is not a class label.
+MAX_CLASSES = 1_000
 
 
 def smallest_keys(df: DataFrame, key: str, n: int, descending: bool = False) -> list:
@@ -137,7 +139,10 @@ def stratified_folds(
     if label is None:
         classes = [None]
     else:
-        classes = [r[0] for r in df.select(col(label)).distinct().collect()]
+        found = df.select(col(label)).distinct().limit(MAX_CLASSES + 1).collect()
+        if len(found) > MAX_CLASSES:
+            raise ValueError(f"{label!r} has more than {MAX_CLASSES} classes; folds need a class label")
+        classes = [r[0] for r in found if r[0] is not None]
     sources = {}
     for i, c in enumerate(classes):
         in_class = F.lit(True) if c is None else (col(label) == F.lit(c))
