@@ -12,9 +12,9 @@ follow one chain:
 4. **split**: a repeatable 80/20 split by a seeded hash of ``record_id``;
 5. **fit**: least squares and a 100-tree forest on the training rows, scored on the test rows.
 
-Statistics of every step are fitted on all records before the split, as the salary analysis
-this library reproduces does; the operators accept ``fit_on`` for callers who fit on training
-rows only.
+By default the statistics of every step are fitted on all records before the split, so the
+filled salaries are part of both the training and the test rows; the operators accept ``fit_on``
+for callers who fit on training rows only.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session, the test tables, and a DuckDB runner for the expected results."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def duck_for(path: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def reference_rows(con: duckdb.DuckDBPyConnection, name: str) -> tuple[list[str], list[tuple]]:
+def expected_rows(con: duckdb.DuckDBPyConnection, name: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute((SQL_DIR / f"{name}.sql").read_text())
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
