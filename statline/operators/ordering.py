@@ -113,11 +113,18 @@ def train_test_split(
     if n_test >= n:
         return df.withColumn(split_col, F.lit("test"))
     cut = select_ranks(df, {"h": h}, {"h": [n_test - 1]}, counts={"h": n})["h"][n_test - 1]
-    # Rows sharing the boundary hash are ordered by key; only those few rows are inspected.
-    below = df.where(h < F.lit(cut)).count()
-    ties = df.where(h == F.lit(cut)).select(col(key).alias("k")).orderBy("k").limit(n_test - below)
-    tie_keys = [r["k"] for r in ties.collect()]
-    is_test = (h < F.lit(cut)) | ((h == F.lit(cut)) & col(key).isin(tie_keys))
+    counts = df.agg(
+        F.count_if(h < F.lit(cut)).alias("below"), F.count_if(h == F.lit(cut)).alias("at")
+    ).first()
+    below, at = int(counts["below"]), int(counts["at"])
+    if below + at == n_test:
+        is_test = h <= F.lit(cut)
+    else:
+        # Keys sharing the boundary hash (a 64-bit collision) are ordered by key; only those
+        # few rows are read.
+        ties = df.where(h == F.lit(cut)).select(col(key).alias("k")).orderBy("k").limit(n_test - below)
+        tie_keys = [r["k"] for r in ties.collect()]
+        is_test = (h < F.lit(cut)) | ((h == F.lit(cut)) & col(key).isin(tie_keys))
     return df.withColumn(split_col, F.when(is_test, "test").otherwise("train"))
 
 

@@ -84,3 +84,11 @@ def test_plans_use_no_python_udf(spark):
     for out in (correlation.correlation_matrix(df), ordering.train_test_split(df.withColumn("k", F.col("a").cast("long")), "k")):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_split_breaks_hash_ties_by_key(spark, monkeypatch):
+    # A deliberately coarse hash so that many keys share the boundary value.
+    monkeypatch.setattr(ordering, "split_hash", lambda key, seed: (F.col(key) % 3))
+    df = spark.createDataFrame([(k,) for k in range(1, 101)], "k long").repartition(4)
+    test = sorted(r["k"] for r in ordering.train_test_split(df, "k").where("split = 'test'").collect())
+    assert test == sorted(k for k in range(1, 101) if k % 3 == 0)[:20]
