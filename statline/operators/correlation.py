@@ -72,11 +72,16 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     xs = {c: present_double(df, c) for c in cols}
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
     upper = pairwise_r(df, xs, pairs)
-    mirrored = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    # Each upper-triangle row yields itself and, off the diagonal, its mirror, in one pass.
+    both = F.array(
+        F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), F.col("r").alias("r")),
+        F.when(
+            F.col("col_a") != F.col("col_b"),
+            F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("r").alias("r")),
+        ),
     )
+    full = upper.select(F.inline(F.filter(both, lambda e: e.isNotNull())))
     pos = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, name string")
-    full = upper.unionByName(mirrored)
     return (
         full.join(F.broadcast(pos.withColumnsRenamed({"pos": "pos_a", "name": "col_a"})), "col_a")
         .join(F.broadcast(pos.withColumnsRenamed({"pos": "pos_b", "name": "col_b"})), "col_b")

@@ -17,6 +17,8 @@ from statline.functions.joins import lookup_join
 
 # A wide one-hot encoding makes one column per level; beyond this many it is refused.
 MAX_WIDE_LEVELS = 1_000
+# Up to this many levels in all, label codes are applied as literal maps instead of joins.
+MAX_LITERAL_LEVELS = 10_000
 
 
 def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | None = None) -> DataFrame:
@@ -48,8 +50,26 @@ def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def label_encode(
     df: DataFrame, cols: Sequence[str], out_format: str = "NEW_{}_num"
 ) -> DataFrame:
-    """Add the 0-based sorted rank of each value as ``out_format.format(column)``; null stays null."""
+    """Add the 0-based sorted rank of each value as ``out_format.format(column)``; null stays null.
+
+    With at most ``MAX_LITERAL_LEVELS`` levels in all, the codes become literal lookup maps in
+    one projection (no join); beyond that, each column joins its level table.
+    """
     levels = level_table(df, cols)
+    found = levels.limit(MAX_LITERAL_LEVELS + 1).collect()
+    if len(found) <= MAX_LITERAL_LEVELS:
+        maps: dict[str, list] = {c: [] for c in cols}
+        for r in found:
+            maps[r["column"]] += [F.lit(r["level"]), F.lit(r["code"])]
+        return df.withColumns(
+            {
+                out_format.format(c): (
+                    F.element_at(F.create_map(*maps[c]), present(df, c).cast("string")).cast("int")
+                    if maps[c] else F.lit(None).cast("int")
+                )
+                for c in cols
+            }
+        )
     out = df
     for c in cols:
         lookup = levels.where(F.col("column") == c).select(
