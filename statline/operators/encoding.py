@@ -97,8 +97,15 @@ def one_hot_long(
     levels = level_table(df, cols)
     if drop_first:
         levels = levels.where(F.col("code") > 0)
+    levels = levels.select("column", "level")
     long = unpivot_columns(df, [key], {c: present(df, c).cast("string") for c in cols}, "column", "value")
-    joined = lookup_join(long, levels.select("column", "level"), "column", "inner")
+    found = levels.limit(MAX_LITERAL_LEVELS + 1).collect()
+    if len(found) <= MAX_LITERAL_LEVELS:
+        # A bounded level list is fixed once and broadcast, instead of recomputed in the join.
+        small = df.sparkSession.createDataFrame(found, "column string, level string")
+        joined = long.join(F.broadcast(small), "column", "inner")
+    else:
+        joined = lookup_join(long, levels, "column", "inner")
     return joined.select(
         col(key),
         "column",
