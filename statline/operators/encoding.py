@@ -2,7 +2,9 @@
 
 Levels are stored values compared byte for byte and sorted by code point (Spark's binary
 string order). Level tables are distinct values per column, ranked with a window partitioned
-by column, so no window runs over input rows; they are joined back with ``lookup_join``.
+by column (or, for very many levels, a distributed sort), so no window runs over input rows;
+bounded level lists are applied as literals or broadcast, larger ones joined with
+``lookup_join``.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 
 from statline.functions.columns import col, present, present_double, unpivot_columns
 from statline.functions.joins import lookup_join
+from statline.operators.ordering import sort_and_index
 
 # A wide one-hot encoding makes one column per level; beyond this many it is refused.
 MAX_WIDE_LEVELS = 1_000
 # Up to this many levels in all, label codes are applied as literal maps instead of joins.
 MAX_LITERAL_LEVELS = 10_000
+# Up to this many levels in all, levels are ranked with a window partitioned by column.
+WINDOW_LEVELS = 1_000_000
 
 
 def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | None = None) -> DataFrame:
@@ -34,16 +39,32 @@ def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | No
     return df.withColumn(out or name, code)
 
 
-def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, level, code, n_levels): distinct present levels of each column with their rank."""
+def level_table(
+    df: DataFrame, cols: Sequence[str], window_levels: int = WINDOW_LEVELS
+) -> DataFrame:
+    """(column, level, code, n_levels): distinct present levels of each column with their rank.
+
+    Up to ``window_levels`` distinct levels in all, ranks come from a window partitioned by
+    column over the distinct levels. Beyond that a column's levels could overwhelm one task, so
+    the levels are sorted by (column, level) with a range-partitioned sort and a dense global
+    index, and each level's code is its index minus the first index of its column.
+    """
     long = unpivot_columns(df, [], {c: present(df, c).cast("string") for c in cols}, "column", "level")
     levels = long.where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("level")
-    return levels.select(
-        "column",
-        "level",
-        (F.row_number().over(w) - 1).cast("int").alias("code"),
-        F.count(F.lit(1)).over(Window.partitionBy("column")).alias("n_levels"),
+    if levels.limit(window_levels + 1).count() <= window_levels:
+        w = Window.partitionBy("column").orderBy("level")
+        return levels.select(
+            "column",
+            "level",
+            (F.row_number().over(w) - 1).cast("int").alias("code"),
+            F.count(F.lit(1)).over(Window.partitionBy("column")).alias("n_levels"),
+        )
+    indexed = sort_and_index(levels, "column", "level")
+    firsts = indexed.groupBy("column").agg(
+        F.min("idx").alias("__first"), F.count(F.lit(1)).alias("n_levels")
+    )
+    return indexed.join(F.broadcast(firsts), "column").select(
+        "column", "level", (F.col("idx") - F.col("__first")).cast("int").alias("code"), "n_levels"
     )
 
 
