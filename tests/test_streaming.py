@@ -26,8 +26,10 @@ def _file(name, n, day, header=True):
 def test_roster_stream_restarts_without_loss_or_repeats(spark):
     base = tempfile.mkdtemp(prefix="roster-stream-")
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
-    wave1 = _file("a.csv", 5, 1) + _file("b.csv", 3, 2, header=False)
-    wave2 = _file("c.csv", 4, 3) + _file("a.csv", 5, 1)  # a.csv delivered a second time
+    split = _file("d.csv", 4, 4)
+    wave1 = _file("a.csv", 5, 1) + _file("b.csv", 3, 2, header=False) + split[1:]
+    wave2 = _file("c.csv", 4, 3) + _file("a.csv", 5, 1) + split[:1]  # a.csv delivered twice
+    wave2 += [("e.csv", 2, GOOD, T0)]  # a file whose line 1 never arrives
     all_lines = []
     for i, wave in enumerate((wave1, wave2, [])):
         if wave:
@@ -40,7 +42,7 @@ def test_roster_stream_restarts_without_loss_or_repeats(spark):
                      [tuple(r) for r in roster.accepted_rows(batch).collect()])
     assert_same_rows([tuple(r) for r in rejected.collect()],
                      [tuple(r) for r in roster.rejected_lines(batch).collect()])
-    assert accepted.count() == 9 and rejected.count() == 3
+    assert accepted.count() == 13 and rejected.count() == 4
 
 
 def test_league_stream_counts_each_record_once(spark):
