@@ -116,3 +116,16 @@ def test_outlier_rows_and_preview(spark):
     assert out.count() == 12 and {r["side"] for r in out.collect()} == {"high"}
     prev = outliers.outlier_preview(df, "v", "k", 0.25, 0.75)
     assert sorted(r["k"] for r in prev.collect()) == [1000, 1001, 1002, 1003, 1004]
+
+
+def test_wide_missing_flags_and_long_flags(tiny):
+    wide = missing.add_missing_flags(tiny)
+    assert [c for c in wide.columns if c.endswith("_NA_FLAG")] == ["grp_NA_FLAG", "y_NA_FLAG"]
+    assert {r["x"] for r in wide.where("y_NA_FLAG = 1").collect()} == {3, 7}
+    long = missing.missing_flags(tiny, "x")
+    assert long.count() == 20 and long.where("flag = 1").count() == 3
+
+
+def test_mean_by_target(tiny):
+    got = rows(profile.mean_by_target(tiny.withColumn("t", F.col("x") % 2), "t", ["y"]), "t", "mean")
+    assert got == [(0, (20.0 + 40.0 + 60.0 + 80.0 + 1000.0) / 5), (1, (10.0 + 50.0 + 90.0) / 3)]
