@@ -64,11 +64,12 @@ def _memory_mb(text: str) -> int:
     return int(int(text) / (1024 * 1024))
 
 
-def tree_memory_mb(spark, concurrent_fits: int = 1) -> int:
+def tree_memory_mb(spark) -> int:
     """Memory for a forest's per-task split statistics (``maxMemoryInMB``), from the heap size.
 
-    Every concurrently running task holds one such buffer, so the budget is the execution share
-    of an executor heap divided by its task slots (in local mode all slots share the driver).
+    Every running task holds one such buffer, whichever fit it belongs to, so the budget is half
+    the execution share of an executor heap divided by its task slots (in local mode all slots
+    share the driver heap).
     """
     sc = spark.sparkContext
     conf = sc.getConf()
@@ -78,7 +79,7 @@ def tree_memory_mb(spark, concurrent_fits: int = 1) -> int:
     else:
         heap = _memory_mb(conf.get("spark.executor.memory", "1g"))
         slots = int(conf.get("spark.executor.cores", "1"))
-    budget = int(heap * 0.6 / max(slots, 1) / 2 / max(concurrent_fits, 1))
+    budget = int(heap * 0.6 / max(slots, 1) / 2)
     return max(16, min(1024, budget))
 
 

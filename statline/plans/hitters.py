@@ -340,7 +340,7 @@ def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataF
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
-        cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark, CURVE_PARALLELISM),
+        cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark),
     )
     curve = models.validation_curve(rf, folded, "label", rf.maxDepth, list(CURVE_DEPTHS), "fold", FOLDS,
                                      CURVE_PARALLELISM)
