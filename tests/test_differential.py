@@ -43,3 +43,14 @@ def test_describe_and_fences_match_pandas(spark, xs):
     filled = missing.impute_mean(df, ["x"]).orderBy("k").collect()
     expected = s.fillna(s.mean())
     assert all(math.isclose(r["x"], e) for r, e in zip(filled, expected))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(xs=st.lists(st.integers(min_value=0, max_value=1000), min_size=10, max_size=60, unique=True))
+def test_quantile_bins_match_pandas_qcut(spark, xs):
+    from statline.operators import features
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(xs)], "k long, x long")
+    got = [r["code"] for r in features.quantile_bins(df, "x").orderBy("k").collect()]
+    expected = list(pd.qcut(pd.Series(xs), 5, labels=False))
+    assert got == expected
