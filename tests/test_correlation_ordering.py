@@ -92,3 +92,18 @@ def test_split_breaks_hash_ties_by_key(spark, monkeypatch):
     df = spark.createDataFrame([(k,) for k in range(1, 101)], "k long").repartition(4)
     test = sorted(r["k"] for r in ordering.train_test_split(df, "k").where("split = 'test'").collect())
     assert test == sorted(k for k in range(1, 101) if k % 3 == 0)[:20]
+
+
+def test_hot_value_and_hot_copies(spark):
+    # A third of the rows share one salary, and one record is copied many times.
+    rows = [(k, 100.0) for k in range(1, 301)] + [(k, float(k)) for k in range(301, 901)]
+    rows += [(5, 100.0)] * 200
+    df = spark.createDataFrame(rows, "k long, s double").repartition(6)
+    from statline.functions.columns import one_per_key
+
+    recs = one_per_key(df, "k")
+    assert recs.count() == 900
+    idx = {r["k"]: r["idx"] for r in ordering.sort_and_index(recs, "s", "k", partitions=4).collect()}
+    order = sorted(set(rows), key=lambda r: (r[1], r[0]))
+    assert idx == {k: i for i, (k, _) in enumerate(order)}
+    assert ordering.smallest_keys(df, "k", 3) == [1, 2, 3]
