@@ -316,10 +316,18 @@ def salary_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate_all_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten stratified folds of a logistic all-star classifier on the 19 model predictors."""
+    """Ten stratified folds of a class-weighted logistic all-star classifier on the 19 predictors."""
     training = _model_input(training_rows(spark, tables_dir, keep=("all_star",)))
+    # About 2% of seasons are all-star ones; weighting each class by n / (2 n_class) keeps the
+    # classifier from predicting "not all-star" everywhere at its default 0.5 decision.
+    counts = {r["all_star"]: r["n"] for r in training.groupBy("all_star").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("all_star") == label, F.lit(total / (len(counts) * n))).otherwise(weight)
+    training = training.withColumn("class_weight", weight)
     folded = ordering.stratified_folds(training, KEY, "all_star", FOLDS).cache()
-    clf = LogisticRegression(featuresCol="vec", labelCol="all_star", maxIter=100)
+    clf = LogisticRegression(featuresCol="vec", labelCol="all_star", weightCol="class_weight", maxIter=100)
     s = models.cross_validate(clf, folded.withColumn("all_star", F.col("all_star").cast("double")),
                               "all_star", "fold", FOLDS)
     folded.unpersist()
