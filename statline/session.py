@@ -1,13 +1,11 @@
 """Shared storage for materialized tables and checkpoints.
 
 Jobs that must write a table, or cut a long lineage, write under the folder the cluster names in
-``spark.checkpoint.dir``. On a cluster that folder must be shared storage; only a local session
-without the setting gets a fresh temporary folder.
+``spark.checkpoint.dir``, which the session must be started with.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,17 +18,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from ``spark.checkpoint.dir``."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF)
     if not path:
-        path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage (HDFS, S3, ...)"
-            )
-        path = tempfile.mkdtemp(prefix="statline-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        raise RuntimeError(
+            f"{CHECKPOINT_CONF} is not set: start the session with it, naming a folder that the "
+            "driver and all executors share"
+        )
     return path.rstrip("/")
 
 
