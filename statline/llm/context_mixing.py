@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SLOT_BITS = 21
+SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 #: Bytes before the current one that each context sees; the last context is the word so far.
 ORDERS = (1, 2, 3, 4)
@@ -117,7 +117,7 @@ class Learner:
             for g in range(GATES):
                 own_gate = gate == g
                 x, p, n = odds[:, own_gate], chance[own_gate], times_[own_gate]
-                self.curvature[g] += (x * (n * p * (1 - p))) @ x.T
+                self.curvature[g] += (x * (n * np.maximum(p * (1 - p), 0.1))) @ x.T
                 self.weights[g] += np.linalg.solve(self.curvature[g], x @ (n * (bit[own_gate] - p)))
 
 

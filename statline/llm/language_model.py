@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +30,12 @@ from statline.session import write_table
 
 COMMON = 2_000_000
 #: Words whose spelling the model learns as wholes make up at least this part of the training text.
-MEMORABLE = 200_000
+MEMORABLE = 50_000
 SLICE_BYTES = 4_000_000
 BATCH_WORDS = 20_000
 #: Distinct words that one task learns from.
 TASK_WORDS = 1_000_000
-CHUNK = 1 << 18
+CHUNK = 1 << 14
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +85,8 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield part, part.column("word").to_pylist(), part.column("kind").to_numpy(), part.column("n").to_numpy()
 
 
-def _learn(lexicon: DataFrame, n_words: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit counts and mixing weights learned from the training words."""
+def _learn(lexicon: DataFrame, n_words: int, n_rows: int) -> tuple[Broadcast, np.ndarray]:
+    """Bit counts, as sent to the tasks, and mixing weights learned from the training words."""
     spark = lexicon.sparkSession
     seen = lexicon.where("n > 0").select("word", "kind", "n").repartition(n_rows // TASK_WORDS + 1, "word")
     shape = (mixing.CONTEXTS, 2, mixing.SLOTS)
@@ -95,7 +96,8 @@ def _learn(lexicon: DataFrame, n_words: int, n_rows: int) -> tuple[np.ndarray, n
         for _, words, kinds, counts in _word_batches(batches):
             mixing.count_bits(tables, words, kinds, counts, counts * MEMORABLE >= n_words)
         for at, part in enumerate(tables.reshape(-1, CHUNK)):
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["at", "counts"])
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["at", "counts"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(p, np.float32) for p in parts["counts"])
@@ -104,7 +106,7 @@ def _learn(lexicon: DataFrame, n_words: int, n_rows: int) -> tuple[np.ndarray, n
     schema = "at int, counts binary"
     tables = np.zeros(shape, np.float32)
     flat = tables.reshape(-1, CHUNK)
-    for row in seen.mapInArrow(count, schema).groupBy("at").applyInPandas(add, schema).toLocalIterator():
+    for row in seen.mapInArrow(count, schema).groupBy("at").applyInPandas(add, schema).collect():
         flat[row["at"]] = np.frombuffer(row["counts"], np.float32)
     shared = spark.sparkContext.broadcast(tables)
 
@@ -119,7 +121,7 @@ def _learn(lexicon: DataFrame, n_words: int, n_rows: int) -> tuple[np.ndarray, n
         "mass", F.posexplode("weights").alias("at", "weight")
     )
     weights = learned.groupBy("at").agg((F.sum(F.col("weight") * F.col("mass")) / F.greatest(F.sum("mass"), F.lit(1))).alias("w"))
-    return tables, np.array([r["w"] for r in weights.orderBy("at").collect()]).reshape(mixing.GATES, mixing.CONTEXTS)
+    return shared, np.array([r["w"] for r in weights.orderBy("at").collect()]).reshape(mixing.GATES, mixing.CONTEXTS)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -144,10 +146,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shares = {r["kind"]: (r["n"], r["types"]) for r in by_kind}
     n_words = sum(n for n, _ in shares.values())
     tables, weights = _learn(lexicon, n_words, sum(types for _, types in shares.values()))
-    model = spark.sparkContext.broadcast((tables, weights))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = mixing.Speller(*model.value)
+        speller = mixing.Speller(tables.value, weights)
         for part, spelled, kinds, counts in _word_batches(batches):
             of_kind = np.array([shares[k] for k in kinds.tolist()], np.float64).reshape(-1, 2)
             new = (of_kind[:, 1] + 1) / (of_kind.sum(1) + 1)  # chance that the next word is a new one
