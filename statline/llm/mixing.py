@@ -158,14 +158,16 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     A part taken of a document is its text up to that many words. ``doc_id`` must be unique.
     """
-    chosen = mix.where(F.col("taken") > 0).select(F.col("doc_id").alias("__id"), "copies", "part", "size")
+    chosen = mix.where(F.col("taken") > 0).select(
+        F.col("doc_id").alias("__id"), *[F.col(c).alias(f"__{c}") for c in ("copies", "part", "size")]
+    )
     words = F.regexp_extract_all("text", F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
-    part = F.when(F.col("part") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), "")
+    part = F.when(F.col("__part") == F.col("__size"), F.col("text")).otherwise(
+        F.array_join(F.slice(words, F.lit(1), F.col("__part").cast("int")), "")
     )
     copies = F.concat(
-        F.array_repeat(F.col("text"), F.col("copies").cast("int")),
-        F.when(F.col("part") > 0, F.array(part)).otherwise(F.array().cast("array<string>")),
+        F.array_repeat(F.col("text"), F.col("__copies").cast("int")),
+        F.when(F.col("__part") > 0, F.array(part)).otherwise(F.array().cast("array<string>")),
     )
     joined = docs.join(chosen, F.col("doc_id") == F.col("__id")).withColumn("__copy", F.explode(copies))
     return joined.select(

@@ -57,19 +57,26 @@ class TermFeatures(dict):
 
 
 class ToxicityModel:
-    """A fitted model: the feature of each bucket, and the machine's bias, weights and factors."""
+    """A fitted model: the toxic share of the labels, each bucket's feature, and the machine's numbers."""
 
-    def __init__(self, features: dict[int, int], bias: float, weights: np.ndarray, factors: np.ndarray):
-        self.features, self.bias, self.weights, self.factors = features, bias, weights, factors
+    def __init__(self, share: float, features: dict[int, int], bias: float, weights: np.ndarray, factors: np.ndarray):
+        self.share, self.features, self.bias, self.weights, self.factors = share, features, bias, weights, factors
 
     def score(self, present: list[int]) -> float:
-        """Probability that a text with these features is toxic."""
+        """Probability that a text with these features is toxic; without any, the toxic share of the labels."""
+        if not present:
+            return self.share
         factors = self.factors[present]
         pairs = (factors.sum(0) ** 2 - (factors**2).sum(0)).sum() / 2
         margin = self.bias + self.weights[present].sum() + pairs
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
+def untrained(share: float) -> ToxicityModel:
+    """A model without features, for which every text scores ``share``."""
+    return ToxicityModel(share, {}, 0.0, np.zeros(0), np.zeros((0, 1)))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -102,8 +109,7 @@ def fit_toxicity(
     )
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < toxic < n:
-        share = min(max(toxic / n if n else 0.0, 1e-6), 1 - 1e-6)
-        return ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, 1)))
+        return untrained(toxic / n if n else 0.0)
     counted = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")
     )
@@ -113,14 +119,14 @@ def fit_toxicity(
     chosen = counted.where("n > 1").orderBy(surprise.desc(), "term").limit(n_features).select("term").collect()
     chosen = [r["term"] for r in chosen]
     if not chosen:
-        return ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, 1)))
+        return untrained(share)
     vectors = CountVectorizerModel.from_vocabulary(chosen, "terms", "features").setBinary(True).transform(sample)
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     fitted = FMClassifier(factorSize=4, maxIter=60, stepSize=0.05, regParam=1e-4, seed=seed).fit(
         vectors.select("label", "features").coalesce(tasks)
     )
     features = {int(term): i for i, term in enumerate(chosen)}
-    return ToxicityModel(features, float(fitted.intercept), fitted.linear.toArray(), fitted.factors.toArray())
+    return ToxicityModel(share, features, float(fitted.intercept), fitted.linear.toArray(), fitted.factors.toArray())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
