@@ -5,7 +5,8 @@ which does not scale to billions of values. ``select_ranks`` instead finds exact
 statistics by bracketing:
 
 1. Count the present values of each source (one aggregate over all sources).
-2. While a bracket holds more than ``max_bracket_rows`` values, narrow it with
+2. While more than ``max_bracket_rows`` values lie strictly between a bracket's bounds (a bound
+   that repeats is one distinct value, however often), narrow it with
    ``percentile_approx`` (a mergeable sketch) restricted to the bracket, and verify the new
    bracket with exact counts. A failed check keeps the old bracket and widens the margin.
 3. Count the distinct values inside each bracket (partial aggregation first, so a value that
@@ -39,6 +40,7 @@ class _Bracket:
     hi: Any = None  # None: unbounded above
     below: int = 0  # present values strictly below lo
     inside: int = 0  # present values in [lo, hi]
+    between: int = 0  # present values strictly between lo and hi
     ranks: list[int] = field(default_factory=list)
     margin: float = 4.0
 
@@ -95,17 +97,18 @@ def _refine(
         x = sources[b.source]
         count_exprs.append(F.count_if(x < F.lit(lo)).alias(f"lt{i}"))
         count_exprs.append(F.count_if(x.between(F.lit(lo), F.lit(hi))).alias(f"in{i}"))
+        count_exprs.append(F.count_if((x > F.lit(lo)) & (x < F.lit(hi))).alias(f"open{i}"))
     count_row = df.agg(*count_exprs).first()
 
     out: list[_Bracket] = []
     kept: dict[int, _Bracket] = {}
     for i, ((b, cluster, _, _), (lo, hi)) in enumerate(zip(candidates, bounds)):
-        below, inside = int(count_row[f"lt{i}"]), int(count_row[f"in{i}"])
-        if below <= cluster[0] and below + inside >= cluster[-1] + 1 and inside < b.inside:
-            out.append(_Bracket(b.source, lo, hi, below, inside, list(cluster)))
+        below, inside, between = (int(count_row[f"{c}{i}"]) for c in ("lt", "in", "open"))
+        if below <= cluster[0] and below + inside >= cluster[-1] + 1 and between < b.between:
+            out.append(_Bracket(b.source, lo, hi, below, inside, between, list(cluster)))
         else:
             wider = kept.setdefault(
-                id(b), _Bracket(b.source, b.lo, b.hi, b.below, b.inside, [], b.margin * 4)
+                id(b), _Bracket(b.source, b.lo, b.hi, b.below, b.inside, b.between, [], b.margin * 4)
             )
             wider.ranks.extend(cluster)
     return out + list(kept.values())
@@ -131,12 +134,12 @@ def select_ranks(
     for name in sources:
         wanted = sorted({int(r) for r in ranks.get(name, ()) if 0 <= int(r) < n[name]})
         if wanted:
-            brackets.append(_Bracket(name, inside=n[name], ranks=wanted))
+            brackets.append(_Bracket(name, inside=n[name], between=n[name], ranks=wanted))
     for _ in range(max_rounds):
-        big = [b for b in brackets if b.inside > max_bracket_rows]
+        big = [b for b in brackets if b.between > max_bracket_rows]
         if not big:
             break
-        brackets = [b for b in brackets if b.inside <= max_bracket_rows] + _refine(
+        brackets = [b for b in brackets if b.between <= max_bracket_rows] + _refine(
             df, sources, big, accuracy
         )
     result: dict[str, dict[int, Any]] = {name: {} for name in sources}

@@ -3,8 +3,7 @@
 Levels are stored values compared byte for byte and sorted by code point (Spark's binary
 string order). Level tables are distinct values per column, ranked with a window partitioned
 by column (or, for very many levels, a distributed sort), so no window runs over input rows;
-bounded level lists are applied as literals or broadcast, larger ones joined with
-``lookup_join``.
+bounded level lists are applied as literals or broadcast, larger ones joined.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.columns import col, present, present_double, unpivot_columns
-from statline.functions.joins import lookup_join
 from statline.operators.ordering import sort_and_index
 
 # A wide one-hot encoding makes one column per level; beyond this many it is refused.
@@ -96,11 +94,8 @@ def label_encode(
         lookup = levels.where(F.col("column") == c).select(
             F.col("level").alias(f"__lvl_{c}"), F.col("code").alias(out_format.format(c))
         )
-        out = lookup_join(
-            out.withColumn(f"__key_{c}", present(out, c).cast("string")),
-            lookup,
-            F.col(f"__key_{c}") == F.col(f"__lvl_{c}"),
-        ).drop(f"__key_{c}", f"__lvl_{c}")
+        keyed = out.withColumn(f"__key_{c}", present(out, c).cast("string"))
+        out = keyed.join(lookup, F.col(f"__key_{c}") == F.col(f"__lvl_{c}"), "left").drop(f"__key_{c}", f"__lvl_{c}")
     return out
 
 
@@ -126,7 +121,7 @@ def one_hot_long(
         small = df.sparkSession.createDataFrame(found, "column string, level string")
         joined = long.join(F.broadcast(small), "column", "inner")
     else:
-        joined = lookup_join(long, levels, "column", "inner")
+        joined = long.join(levels, "column")
     return joined.select(
         col(key),
         "column",

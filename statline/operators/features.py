@@ -70,11 +70,14 @@ def product_feature(df: DataFrame, cols: Sequence[str], out: str, exact: bool =
 
 
 def quantile_edges(df: DataFrame, name: str, q: int = 5) -> list[float]:
-    """Edges at 0, 1/q, ..., 1 (exact, interpolated); equal edges raise ``ValueError``."""
+    """Edges at 0, 1/q, ..., 1 (exact, interpolated); equal edges raise ``ValueError``.
+
+    A column without a present value has no edges.
+    """
     probs = [i / q for i in range(q + 1)]
     edges = exact_quantiles(df, {name: present_double(df, name)}, probs)[name]
     if edges[0] is None:
-        raise ValueError(f"column {name!r} has no present value")
+        return []
     if len(set(edges)) < len(edges):
         raise ValueError(f"bin edges of {name!r} are not unique: {edges}")
     return edges

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions.columns import is_missing, present_double, unpivot_columns
+from statline.functions.columns import col, is_missing, present_double, unpivot_columns
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, int]:
@@ -61,12 +61,17 @@ def add_missing_flags(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     return df.withColumns({f"{c}_NA_FLAG": is_missing(df, c).cast("int") for c in cols})
 
 
+def _long_flags(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """``ids``, ``column`` and ``flag`` per row and column of ``cols``; no rows without columns."""
+    if not cols:
+        named = [F.lit(None).cast("string").alias("column"), F.lit(None).cast("int").alias("flag")]
+        return df.select(*[col(i) for i in ids], *named).limit(0)
+    return unpivot_columns(df, ids, {c: is_missing(df, c).cast("int") for c in cols}, "column", "flag")
+
+
 def missing_flags(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Long form: one row per key and column with missing values; flag 1 where missing."""
-    flagged = columns_with_missing(df, cols)
-    return unpivot_columns(
-        df, [key], {c: is_missing(df, c).cast("int") for c in flagged}, "column", "flag"
-    )
+    return _long_flags(df, [key], columns_with_missing(df, cols))
 
 
 def missing_vs_target(df: DataFrame, target: str, cols: Sequence[str] | None = None) -> DataFrame:
@@ -76,13 +81,7 @@ def missing_vs_target(df: DataFrame, target: str, cols: Sequence[str] | None = N
     """
     cols = [c for c in (cols or df.columns) if c != target]
     flagged = columns_with_missing(df, cols)
-    long = unpivot_columns(
-        df.withColumn("__y", present_double(df, target)),
-        ["__y"],
-        {c: is_missing(df, c).cast("int") for c in flagged},
-        "column",
-        "flag",
-    )
+    long = _long_flags(df.withColumn("__y", present_double(df, target)), ["__y"], flagged)
     return long.groupBy("column", "flag").agg(
         F.avg("__y").alias("mean_target"), F.count("__y").alias("n_target")
     )

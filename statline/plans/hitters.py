@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.columns import col, one_per_key, present_double
-from statline.functions.joins import lookup_join
 from statline.operators import (
     correlation,
     encoding,
@@ -668,7 +667,7 @@ def team_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(present_double(recs, TARGET)).alias("mean_salary"),
     )
     teams = read_table(spark, tables_dir, "teams").select("team_code", "league", "division")
-    joined = lookup_join(teams, per_code, "team_code", "left")
+    joined = teams.join(per_code, "team_code", "left")
     return joined.select(
         "team_code", "league", "division",
         F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
