@@ -46,7 +46,7 @@ def _hashes() -> WordHashes:
 def word_keys(words: list[bytes], classes: np.ndarray | int) -> np.ndarray:
     """64-bit keys of words in texts of the given classes."""
     known = _hashes()
-    if len(known) > 500_000:
+    if len(known) > 200_000:
         known.clear()
     mixed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) + np.asarray(classes).astype(np.uint64) * MIX[7]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * MIX[8]

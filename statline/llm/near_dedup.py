@@ -49,7 +49,7 @@ def _hashes() -> WordHashes:
 def shingles(text: bytes, length: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one run."""
     known = _hashes()
-    if len(known) > 500_000:
+    if len(known) > 200_000:
         known.clear()
     words = text.lower().split()
     hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))

@@ -41,7 +41,7 @@ def vocabulary_size(spec: str) -> int:
 class PieceEncoder:
     """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters."""
 
-    def __init__(self, spec: str, memory: int = 12_000_000):
+    def __init__(self, spec: str, memory: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

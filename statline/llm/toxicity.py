@@ -27,7 +27,7 @@ from statline.session import write_table
 
 BUCKET_BITS = 20
 STEMS = (4, 5)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 
@@ -47,7 +47,7 @@ class TermFeatures(dict):
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         found = tuple(self.features[b] for b in buckets(word) if b in self.features)
-        if len(self) < 500_000:
+        if len(self) < 200_000:
             self[word] = found
         return found
 
