@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.llm.columns import text_slices
+from statline.session import write_table
 
 #: Text indexed at once, in bytes.
 SHARD_BYTES = 16_000_000
@@ -156,7 +157,8 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def remove_leaks(found: DataFrame) -> DataFrame:
     """Cut the spans out of the texts of ``find_leaks``; documents left without a word go.
 
-    Returns the other columns of the documents as they were, ``n_chars`` counted anew.
+    Returns the other columns of the documents as they were, ``n_chars`` counted anew. ``found`` is written
+    first, so the search runs once and its Python workers are free before the cutting starts.
     """
     names = [c for c in found.columns if c not in ("n_words", "spans", "items")]
 
@@ -164,6 +166,7 @@ def remove_leaks(found: DataFrame) -> DataFrame:
     def cut(texts, spans):
         return texts.combine(spans, lambda t, s: cut_spans(t.encode(), [(x["start"], x["stop"]) for x in s]).decode())
 
+    found = write_table(found, "leaks")
     dirty = F.size("spans") > 0
     clean = found.where(~dirty).select(*names)
     changed = found.where(dirty).withColumn("text", cut("text", "spans")).where(F.length("text") > 0)
