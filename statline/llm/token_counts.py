@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.llm.columns import text_slices
-from statline.llm.token_pieces import encoder, read_spec
+from statline.llm.token_pieces import PieceEncoder, read_spec
 
 #: Text encoded at once by a task, in bytes.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -25,7 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(spec.value)
+        known = PieceEncoder(spec.value)
         for rows, texts in text_slices(batches, "text", BATCH_BYTES):
             counts = known.counts([t.decode("utf-8", "replace") for t in texts])
             yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,6 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -39,7 +38,10 @@ def vocabulary_size(spec: str) -> int:
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters."""
+    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters.
+
+    Each task makes its own, so that Python workers, which outlive tasks, keep nothing of it.
+    """
 
     def __init__(self, spec: str, memory: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -101,9 +103,3 @@ class PieceEncoder:
         before = np.concatenate(([0], np.cumsum(lengths)))
         at = np.arange(before[-1]) + np.repeat(ends[index] - before[:-1], lengths)
         return np.array(self.ids)[at], np.diff(before[np.concatenate(([0], last))])
-
-
-@lru_cache(maxsize=2)
-def encoder(spec: str) -> PieceEncoder:
-    """One encoder per Python process, as tasks that follow each other reuse its pieces."""
-    return PieceEncoder(spec)
