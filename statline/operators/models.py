@@ -2,7 +2,7 @@
 
 Training data is laid out before fitting (hash-partitioned on the key into a count of
 partitions derived from the data size, sorted inside each partition) so that a fixed seed and
-input give the same forest on any cluster. Metrics are single aggregates; ROC AUC uses
+input give the same forest on any cluster with as many cores. Metrics are single aggregates; ROC AUC uses
 Spark's exact evaluator (``numBins=0``, ties counted half) instead of the down-sampled default.
 """
 
@@ -42,8 +42,8 @@ def stable_layout(
 ) -> DataFrame:
     """Hash-partition on the key, sorted by key inside each partition.
 
-    About 250k rows per partition, but no fewer partitions than cores while each keeps at
-    least 2k rows. Partition contents and order then depend only on the data and the core
+    About 250k rows per partition, but no fewer partitions than cores (or ``max_parts``, for fits
+    that share the cores) while each keeps at least 2k rows. Partition contents and order then depend only on the data and the core
     count, which makes seeded fits (bootstrap samples, tree splits) repeatable.
     """
     n = rows if rows is not None else df.count()
@@ -51,7 +51,7 @@ def stable_layout(
     parts = max(
         1,
         math.ceil(n / ROWS_PER_TRAINING_PARTITION),
-        min(cores, math.ceil(n / MIN_ROWS_PER_TRAINING_PARTITION)),
+        min(max_parts or cores, cores, math.ceil(n / MIN_ROWS_PER_TRAINING_PARTITION)),
     )
     return df.repartition(parts, col(key)).sortWithinPartitions(col(key))
 

@@ -169,8 +169,7 @@ def ingest_roster_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster lines that are neither a header nor an accepted row, with the first reason."""
-    _, rejected = roster.ingest(read_table(spark, tables_dir, "roster_lines"))
-    return rejected
+    return roster.rejected_lines(roster.classify_lines(read_table(spark, tables_dir, "roster_lines")))
 
 
 def roster_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

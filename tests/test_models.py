@@ -84,3 +84,8 @@ def test_cross_validate_with_naive_bayes(spark):
     for v in (s.accuracy, s.f1, s.roc_auc, s.precision, s.recall):
         assert 0.0 <= v <= 1.0
     assert s.roc_auc > 0.7
+
+
+def test_layout_keeps_to_the_partition_limit(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "k")
+    assert models.stable_layout(rows, "k", 50_000, max_parts=2).select(F.spark_partition_id()).distinct().count() == 2
