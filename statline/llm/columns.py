@@ -7,11 +7,22 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session hand texts to Python in batches of at most ``rows`` rows.
+
+    Spark's default of 10,000 suits numbers; that many texts are tens of megabytes, held several times over
+    by the executor and its Python workers. A smaller setting of the session stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS_CONF)) <= rows:
+        spark.conf.set(BATCH_ROWS_CONF, str(rows))
 
 
 def ascii_lower(text: Column) -> Column:

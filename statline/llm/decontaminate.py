@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.columns import text_slices
+from statline.llm.columns import small_batches, text_slices
 from statline.session import write_table
 
 #: Text indexed at once, in bytes.
@@ -110,6 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     Null and empty texts have no words and match nothing, on either side. Repeated items count once;
     an item without an id still marks its spans.
     """
+    small_batches(docs.sparkSession)
     given = [f for f in docs.schema.fields if f.name not in ("n_words", "spans", "items")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given)
     schema += f", n_words bigint, spans {SPANS}, items array<string>"

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.columns import text_slices
+from statline.llm.columns import small_batches, text_slices
 from statline.llm.components import connected_components
 from statline.session import write_table
 
@@ -34,23 +34,24 @@ MIX = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) | np.uint
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, the first ``limit`` of them remembered.
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
+    Each task makes its own, so that Python workers, which outlive tasks, keep nothing of it.
+    """
 
+    def __init__(self, limit: int = 100_000):
+        super().__init__()
+        self.limit = limit
 
-@lru_cache(maxsize=1)
-def _hashes() -> WordHashes:
-    return WordHashes()
+    def __missing__(self, word: bytes) -> int:
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(self) < self.limit:
+            self[word] = found
+        return found
 
 
-def shingles(text: bytes, length: int) -> np.ndarray:
+def shingles(text: bytes, length: int, known: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one run."""
-    known = _hashes()
-    if len(known) > 200_000:
-        known.clear()
     words = text.lower().split()
     hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if not words:
@@ -89,12 +90,14 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     Words are split at ASCII white space, A-Z in lower case. A text with fewer words is one shingle; a
     null, empty or blank text has none and is linked with nothing.
     """
+    small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for rows, slice_ in text_slices(batches, "text", SLICE_BYTES):
-            sets = [shingles(t, length) for t in slice_]
+            sets = [shingles(t, length, known) for t in slice_]
             signs = np.array([signature(s) if len(s) else np.zeros(BANDS * ROWS, np.uint32) for s in sets], np.uint64)
             bands = (signs.reshape(-1, BANDS, ROWS) * MIX[:ROWS]).sum(2)
             yield pa.RecordBatch.from_arrays(
@@ -118,8 +121,9 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     members = _shared_buckets(classes)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for rows, slice_ in text_slices(batches, "text", SLICE_BYTES):
-            sets = [shingles(t, length).tobytes() for t in slice_]
+            sets = [shingles(t, length, known).tobytes() for t in slice_]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     sets = write_table(

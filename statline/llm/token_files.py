@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statline.llm.columns import text_slices
+from statline.llm.columns import small_batches, text_slices
 from statline.llm.token_pieces import PieceEncoder, read_spec, vocabulary_size
 from statline.session import new_path
 
@@ -66,6 +66,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, path: st
     ``end_id``, so null and empty texts have one id. Rows with equal ids stand in the order of
     their texts. ``path`` must not exist; by default it is a new folder under ``spark.checkpoint.dir``.
     """
+    small_batches(docs.sparkSession)
     text = read_spec(tokenizer)
     width = max(1, (max(vocabulary_size(text), end_id + 1) - 1).bit_length())
     spec = docs.sparkSession.sparkContext.broadcast(text)

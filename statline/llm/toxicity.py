@@ -22,7 +22,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.columns import text_slices
+from statline.llm.columns import small_batches, text_slices
 from statline.session import write_table
 
 BUCKET_BITS = 20
@@ -91,6 +91,7 @@ def fit_toxicity(
     ``max_labelled``, that many are drawn by a seeded hash. Rows without a label are skipped, null texts
     have no terms. Without both labels present, every score is the share of toxic labels.
     """
+    small_batches(docs.sparkSession)
     given = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).where("label IS NOT NULL")
     if usable is not None:
         given = given.where(usable)
@@ -131,6 +132,7 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that ``text`` is toxic; a null text counts as empty."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
