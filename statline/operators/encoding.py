@@ -1,27 +1,23 @@
 """Encoders and scalers: ordinal, label (sorted rank), one-hot, rare grouping, standard scaling.
 
 Levels are stored values compared byte for byte and sorted by code point (Spark's binary
-string order). Level tables are distinct values per column, ranked with a window partitioned
-by column (or, for very many levels, a distributed sort), so no window runs over input rows;
-bounded level lists are applied as literals or broadcast, larger ones joined.
+string order). Level tables are distinct values per column, ranked by a distributed sort and
+written; joins with them are broadcast or shuffled by their size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.columns import col, present, present_double, unpivot_columns
 from statline.operators.ordering import sort_and_index
+from statline.session import write_table
 
 # A wide one-hot encoding makes one column per level; beyond this many it is refused.
 MAX_WIDE_LEVELS = 1_000
-# Up to this many levels in all, label codes are applied as literal maps instead of joins.
-MAX_LITERAL_LEVELS = 10_000
-# Up to this many levels in all, levels are ranked with a window partitioned by column.
-WINDOW_LEVELS = 1_000_000
 
 
 def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | None = None) -> DataFrame:
@@ -37,58 +33,28 @@ def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | No
     return df.withColumn(out or name, code)
 
 
-def level_table(
-    df: DataFrame, cols: Sequence[str], window_levels: int = WINDOW_LEVELS
-) -> DataFrame:
+def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column, level, code, n_levels): distinct present levels of each column with their rank.
 
-    Up to ``window_levels`` distinct levels in all, ranks come from a window partitioned by
-    column over the distinct levels. Beyond that a column's levels could overwhelm one task, so
-    the levels are sorted by (column, level) with a range-partitioned sort and a dense global
-    index, and each level's code is its index minus the first index of its column.
+    The levels are sorted by (column, level) over many tasks with a dense global index; a level's code
+    is its index minus the first index of its column. The table is written, so that joins know its size.
     """
     long = unpivot_columns(df, [], {c: present(df, c).cast("string") for c in cols}, "column", "level")
-    levels = long.where(F.col("level").isNotNull()).distinct()
-    if levels.limit(window_levels + 1).count() <= window_levels:
-        w = Window.partitionBy("column").orderBy("level")
-        return levels.select(
-            "column",
-            "level",
-            (F.row_number().over(w) - 1).cast("int").alias("code"),
-            F.count(F.lit(1)).over(Window.partitionBy("column")).alias("n_levels"),
-        )
-    indexed = sort_and_index(levels, "column", "level")
+    indexed = sort_and_index(long.where(F.col("level").isNotNull()).distinct(), "column", "level")
     firsts = indexed.groupBy("column").agg(
         F.min("idx").alias("__first"), F.count(F.lit(1)).alias("n_levels")
     )
-    return indexed.join(F.broadcast(firsts), "column").select(
+    coded = indexed.join(F.broadcast(firsts), "column").select(
         "column", "level", (F.col("idx") - F.col("__first")).cast("int").alias("code"), "n_levels"
     )
+    return write_table(coded, "levels")
 
 
 def label_encode(
     df: DataFrame, cols: Sequence[str], out_format: str = "NEW_{}_num"
 ) -> DataFrame:
-    """Add the 0-based sorted rank of each value as ``out_format.format(column)``; null stays null.
-
-    With at most ``MAX_LITERAL_LEVELS`` levels in all, the codes become literal lookup maps in
-    one projection (no join); beyond that, each column joins its level table.
-    """
+    """Add the 0-based sorted rank of each value as ``out_format.format(column)``; null stays null."""
     levels = level_table(df, cols)
-    found = levels.limit(MAX_LITERAL_LEVELS + 1).collect()
-    if len(found) <= MAX_LITERAL_LEVELS:
-        maps: dict[str, list] = {c: [] for c in cols}
-        for r in found:
-            maps[r["column"]] += [F.lit(r["level"]), F.lit(r["code"])]
-        return df.withColumns(
-            {
-                out_format.format(c): (
-                    F.element_at(F.create_map(*maps[c]), present(df, c).cast("string")).cast("int")
-                    if maps[c] else F.lit(None).cast("int")
-                )
-                for c in cols
-            }
-        )
     out = df
     for c in cols:
         lookup = levels.where(F.col("column") == c).select(
@@ -107,22 +73,13 @@ def one_hot_long(
 ) -> DataFrame:
     """Long one-hot form: (key, column, level, indicator) for each non-dropped level.
 
-    A record with a null value has indicator 0 for every level. The level table (bounded by the
-    number of levels) is joined on the column name, so the records are not shuffled.
+    A record with a null value has indicator 0 for every level.
     """
     levels = level_table(df, cols)
     if drop_first:
         levels = levels.where(F.col("code") > 0)
-    levels = levels.select("column", "level")
     long = unpivot_columns(df, [key], {c: present(df, c).cast("string") for c in cols}, "column", "value")
-    found = levels.limit(MAX_LITERAL_LEVELS + 1).collect()
-    if len(found) <= MAX_LITERAL_LEVELS:
-        # A bounded level list is fixed once and broadcast, instead of recomputed in the join.
-        small = df.sparkSession.createDataFrame(found, "column string, level string")
-        joined = long.join(F.broadcast(small), "column", "inner")
-    else:
-        joined = long.join(levels, "column")
-    return joined.select(
+    return long.join(levels.select("column", "level"), "column").select(
         col(key),
         "column",
         "level",
@@ -180,9 +137,11 @@ def rare_analysis(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
         .groupBy("column", "level")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("__y").alias("mean_target"))
     )
-    return per_level.select(
+    per_level = write_table(per_level, "level_means")
+    n_levels = per_level.groupBy("column").agg(F.count(F.lit(1)).alias("n_levels"))
+    return per_level.join(F.broadcast(n_levels), "column").select(
         "column",
-        F.count(F.lit(1)).over(Window.partitionBy("column")).alias("n_levels"),
+        "n_levels",
         "level",
         "n",
         (F.col("n") / F.lit(total)).alias("ratio"),

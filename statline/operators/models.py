@@ -9,16 +9,20 @@ Spark's exact evaluator (``numBins=0``, ties counted half) instead of the down-s
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,28 +87,66 @@ def tree_memory_mb(spark) -> int:
     return max(16, min(1024, budget))
 
 
-def linear_regression(train: DataFrame, features: str = "vec", label: str = "label") -> Model:
-    """Ordinary least squares with an intercept and no penalty (normal equations).
+@dataclass(frozen=True)
+class LinearModel:
+    """Slopes and intercept of a least-squares fit on a vector column."""
 
-    The Gram matrix is built with a distributed tree aggregate; with a singular matrix Spark
-    falls back to an iterative solver.
+    slopes: list[float]
+    intercept: float
+    features: str
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction``."""
+        weights = F.array(*[F.lit(w) for w in self.slopes])
+        terms = F.zip_with(vector_to_array(col(self.features)), weights, lambda x, w: x * w)
+        return df.withColumn("prediction", F.aggregate(terms, F.lit(self.intercept), lambda total, t: total + t))
+
+
+def linear_regression(train: DataFrame, features: str = "vec", label: str = "label") -> LinearModel:
+    """Ordinary least squares with an intercept and no penalty.
+
+    The covariances of predictors and label are built on the cluster; the driver solves for one slope
+    per predictor. Where predictors are collinear, the slopes with the smallest norm are taken, so a
+    constant predictor has slope 0. With fewer than two rows all slopes are 0.
     """
-    lr = LinearRegression(
-        featuresCol=features,
-        labelCol=label,
-        solver="normal",
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        standardization=False,
+    rows = VectorAssembler(inputCols=[features, label], outputCol="__row").transform(
+        train.withColumn(label, col(label).cast("double"))
     )
-    return lr.fit(train)
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select("__row"), "__row"))
+    summary = matrix.computeColumnSummaryStatistics()
+    means = summary.mean()
+    if summary.count() < 2:
+        return LinearModel([0.0] * (len(means) - 1), float(means[-1]), features)
+    slopes = minimum_norm_slopes(matrix.computeCovariance().toArray(), means)
+    return LinearModel([float(w) for w in slopes], float(means[-1] - slopes @ means[:-1]), features)
 
 
-def coefficients(model: Model, names: Sequence[str]) -> list[tuple[str, float]]:
+def minimum_norm_slopes(covariance: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Least-squares slopes of the last variable on the others, with the smallest norm.
+
+    The rank is judged on correlations, so it does not depend on the units of the predictors.
+    """
+    deviations = np.sqrt(np.diag(covariance)[:-1])
+    varies = deviations > 1e-10 * np.abs(means[:-1])
+    slopes = np.zeros(len(deviations))
+    scale = deviations[varies]
+    if not len(scale):
+        return slopes
+    values, vectors = np.linalg.eigh(covariance[:-1, :-1][np.ix_(varies, varies)] / np.outer(scale, scale))
+    free = values < 1e-10
+    along = vectors[:, ~free]
+    found = along @ (along.T @ (covariance[:-1, -1][varies] / scale) / values[~free]) / scale
+    if free.any():
+        # What lies along directions in which the predictors do not vary only adds to the norm.
+        directions, _ = np.linalg.qr(vectors[:, free] / scale[:, None])
+        found -= directions @ (directions.T @ found)
+    slopes[varies] = found
+    return slopes
+
+
+def coefficients(model: LinearModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """(term, coefficient) per predictor, in feature order, then the intercept."""
-    coefs = list(model.coefficients.toArray())
-    return [(n, float(c)) for n, c in zip(names, coefs)] + [("intercept", float(model.intercept))]
+    return [*zip(names, model.slopes, strict=True), ("intercept", model.intercept)]
 
 
 def random_forest(
@@ -203,6 +245,28 @@ def _confusion(pred: DataFrame, label: str, prediction: str) -> dict[str, int]:
     return {k: int(row[k]) for k in ("tp", "fp", "fn", "tn")}
 
 
+def roc_auc(pred: DataFrame, label: str, probability: str = "probability") -> float:
+    """Share of (positive, negative) pairs in which the positive scores higher, ties counted half."""
+    return BinaryClassificationEvaluator(
+        rawPredictionCol=probability, labelCol=label, metricName="areaUnderROC", numBins=0
+    ).evaluate(pred.withColumn(label, col(label).cast("double")))
+
+
+def r2_score(pred: DataFrame, label: str) -> float:
+    """R squared of ``prediction`` about the mean of these rows."""
+    return regression_metrics(pred, label, "prediction").first()["r2"]
+
+
+def class_weights(df: DataFrame, label: str) -> Column:
+    """A weight per row that gives each class of ``df`` the same total: n / (classes * n_class)."""
+    counts = {r[0]: r[1] for r in df.groupBy(col(label)).agg(F.count(F.lit(1))).collect()}
+    total = sum(counts.values())
+    weight = F.lit(1.0)
+    for value, n in counts.items():
+        weight = F.when(col(label) == F.lit(value), F.lit(total / (len(counts) * n))).otherwise(weight)
+    return weight
+
+
 def classifier_scores(pred: DataFrame, label: str, prediction: str = "prediction",
                       probability: str = "probability") -> ClassifierScores:
     """Accuracy, F1, precision and recall for class 1 at the model's decision, and exact ROC AUC.
@@ -214,9 +278,7 @@ def classifier_scores(pred: DataFrame, label: str, prediction: str = "prediction
     precision = c["tp"] / (c["tp"] + c["fp"]) if c["tp"] + c["fp"] else 0.0
     recall = c["tp"] / (c["tp"] + c["fn"]) if c["tp"] + c["fn"] else 0.0
     f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol=probability, labelCol=label, metricName="areaUnderROC", numBins=0
-    ).evaluate(pred.withColumn(label, col(label).cast("double")))
+    auc = roc_auc(pred, label, probability)
     return ClassifierScores((c["tp"] + c["tn"]) / n if n else 0.0, f1, auc, precision, recall)
 
 
@@ -241,16 +303,21 @@ def cross_validate(
     fold_col: str = "fold",
     folds: int = 10,
     parallelism: int = 4,
+    weight_col: str | None = None,
 ) -> ClassifierScores:
     """Unweighted mean over folds of the held-out classifier scores.
 
     ``df`` carries a fold number per row (see ``stratified_folds``); each fold is scored by a
-    model fitted on the others. Folds are fitted ``parallelism`` at a time.
+    model fitted on the others. Folds are fitted ``parallelism`` at a time. ``weight_col`` names the
+    estimator's weight column, filled with the class weights of each fit's own training rows.
     """
 
     def fold_job(k: int):
         def run() -> ClassifierScores:
-            model = estimator.copy().fit(df.where(F.col(fold_col) != k))
+            train = df.where(F.col(fold_col) != k)
+            if weight_col:
+                train = train.withColumn(weight_col, class_weights(train, label))
+            model = estimator.copy().fit(train)
             return classifier_scores(model.transform(df.where(F.col(fold_col) == k)), label)
 
         return run
@@ -260,18 +327,6 @@ def cross_validate(
     return ClassifierScores(*(sum(getattr(s, a) for s in per_fold) / len(per_fold) for a in names))
 
 
-def r2_expr(actual: Column, predicted: Column) -> tuple[Column, Column]:
-    """(SSE, SST) aggregates for R squared over the aggregated rows."""
-    e = predicted - actual
-    return F.sum(e * e), F.var_pop(actual) * F.count(actual)
-
-
-def _r2(sse: float | None, sst: float | None) -> float:
-    if sst:
-        return 1.0 - sse / sst
-    return 1.0 if not sse else 0.0
-
-
 def validation_curve(
     estimator: Estimator,
     df: DataFrame,
@@ -281,26 +336,19 @@ def validation_curve(
     fold_col: str = "fold",
     folds: int = 10,
     parallelism: int = 4,
+    score: Callable[[DataFrame, str], float] = r2_score,
 ) -> list[tuple[object, float, float]]:
-    """Mean training and held-out R squared for each parameter value, over the folds.
+    """Mean training and held-out score for each parameter value, over the folds.
 
-    Every (fold, value) fit is independent; fits run ``parallelism`` at a time, and each scores
-    its training and held-out rows in one grouped aggregate.
+    ``score`` takes the scored rows and the label's name: ``r2_score``, or ``roc_auc`` for a
+    classifier. Every (fold, value) fit is independent; fits run ``parallelism`` at a time.
     """
 
     def fit_job(k: int, v):
         def run() -> tuple[float, float]:
             train = df.where(F.col(fold_col) != k)
             model = estimator.copy({param: v}).fit(train)
-            scored = model.transform(df).select(
-                F.when(F.col(fold_col) == k, "validation").otherwise("train").alias("__part"),
-                col(label).cast("double").alias("__y"),
-                F.col("prediction").alias("__p"),
-            )
-            sse, sst = r2_expr(F.col("__y"), F.col("__p"))
-            got = {r["__part"]: _r2(r["sse"], r["sst"]) for r in
-                   scored.groupBy("__part").agg(sse.alias("sse"), sst.alias("sst")).collect()}
-            return got.get("train", 0.0), got.get("validation", 0.0)
+            return score(model.transform(train), label), score(model.transform(df.where(F.col(fold_col) == k)), label)
 
         return run
 
@@ -324,6 +372,9 @@ __all__ = [
     "feature_importance",
     "ClassifierScores",
     "classifier_scores",
+    "class_weights",
+    "roc_auc",
+    "r2_score",
     "cross_validate",
     "validation_curve",
 ]

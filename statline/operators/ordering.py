@@ -17,7 +17,6 @@ from statline.functions.columns import col
 from statline.functions.quantiles import present_counts, select_ranks
 from statline.session import reliable_checkpoint
 
-TOP_K_SCAN_LIMIT = 100_000
 # Stratified folds cut each class separately; a label with more classes is not a class label.
 MAX_CLASSES = 1_000
 
@@ -25,22 +24,11 @@ MAX_CLASSES = 1_000
 def smallest_keys(df: DataFrame, key: str, n: int, descending: bool = False) -> list:
     """The ``n`` smallest (or largest) distinct non-null values of ``key``.
 
-    Rows equal in the key may repeat many times, so a top-n of rows can hold fewer than n keys.
-    The top-k grows until it holds n distinct keys; past ``TOP_K_SCAN_LIMIT`` rows it falls
-    back to a distributed distinct, so no task ever holds an unbounded group.
+    Rows equal in the key are combined inside each task before the top-k.
     """
-    k = max(n, 1)
+    keys = df.select(col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
     order = F.col("k").desc() if descending else F.col("k").asc()
-    keys = df.select(col(key).alias("k")).where(F.col("k").isNotNull())
-    while True:
-        top = [r["k"] for r in keys.orderBy(order).limit(k).collect()]
-        distinct = sorted(set(top), reverse=descending)
-        if len(distinct) >= n or len(top) < k:
-            return distinct[:n]
-        if k >= TOP_K_SCAN_LIMIT:
-            rows = keys.distinct().orderBy(order).limit(n)
-            return [r["k"] for r in rows.collect()]
-        k *= 8
+    return [r["k"] for r in keys.orderBy(order).limit(n).collect()]
 
 
 def head_tail(df: DataFrame, key: str, n: int = 5, cols: Sequence[str] = ()) -> DataFrame:

@@ -375,6 +375,43 @@ def histogram(df: DataFrame, name: str, bins: int = 20) -> DataFrame:
     return histogram_of(df.select(present_double(df, name).alias("x")), "x", bins)
 
 
+def column_histograms(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+    """``histogram`` of many columns in two passes: (column, bin, low, high, count).
+
+    A value's bin comes from its share of the range, not from a rounded bin width, so a value on an edge
+    falls into the bin that starts there. A column without values has no rows.
+    """
+    spark = df.sparkSession
+    xs = {c: present_double(df, c) for c in cols}
+    ends = df.agg(*[f(x).alias(f"{n}{i}") for i, x in enumerate(xs.values()) for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    ranges = []
+    for i, c in enumerate(xs):
+        lo, hi = ends[f"lo{i}"], ends[f"hi{i}"]
+        if lo is not None:
+            ranges.append((c, lo - 0.5, hi + 0.5) if lo == hi else (c, lo, hi))
+    known = F.broadcast(spark.createDataFrame(ranges, "column string, lo double, hi double"))
+    share = bins * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    counts = (
+        unpivot_columns(df, [], xs, "column", "x").where("x IS NOT NULL").join(known, "column")
+        .groupBy("column", F.least(F.floor(share).cast("int") + 1, F.lit(bins)).alias("bin"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    edge = lambda b: F.col("lo") + b * (F.col("hi") - F.col("lo")) / bins
+    edges = known.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return edges.join(counts, ["column", "bin"], "left").select(
+        "column", "bin", edge(F.col("bin") - 1).alias("low"), edge(F.col("bin")).alias("high"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+    )
+
+
+def target_mean_by_number(df: DataFrame, target: str, cols: Sequence[str], out: str) -> DataFrame:
+    """(column, value, ``out``): mean present target per distinct present value of numeric columns."""
+    long = unpivot_columns(
+        df.withColumn("__y", present_double(df, target)), ["__y"], {c: present_double(df, c) for c in cols}
+    )
+    return long.where("value IS NOT NULL").groupBy("column", "value").agg(F.avg("__y").alias(out))
+
+
 def log_histogram(df: DataFrame, name: str, bins: int = 50) -> DataFrame:
     """Histogram of ln(1 + x); values at or below -1 and missing values are dropped."""
     x = present_double(df, name)

@@ -127,7 +127,12 @@ def split_records(df: DataFrame) -> DataFrame:
 
 def training_rows(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The model table: record_id, split, features (19 doubles), label, plus ``keep``."""
-    with cached(records(spark, tables_dir, STAT_COLUMNS + tuple(keep))) as recs:
+    return model_table(records(spark, tables_dir, STAT_COLUMNS + tuple(keep)), keep)
+
+
+def model_table(recs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean, derive, scale and split ``recs`` (one row per record_id), written."""
+    with cached(recs):
         cleaned = write_table(clean_records(recs, keep), "clean_salary_table")
     scaled = scale_features(derive_features(cleaned))
     split = split_records(scaled)
@@ -144,7 +149,11 @@ def _model_input(training: DataFrame) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()):
-    training = _model_input(training_rows(spark, tables_dir, keep))
+    return _parts(training_rows(spark, tables_dir, keep))
+
+
+def _parts(table: DataFrame):
+    training = _model_input(table)
     n_train = training.where(F.col("split") == "train").count()
     train = models.stable_layout(training.where(F.col("split") == "train"), KEY, n_train)
     test = training.where(F.col("split") == "test")
@@ -298,18 +307,58 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, derive, scale, split, fit both models, keep them, and score them on test rows."""
-    _, train, test = _train_test(spark, tables_dir)
+    return spark.createDataFrame(
+        _fit_and_score(training_rows(spark, tables_dir)),
+        "model string, n_test bigint, mse double, rmse double, mae double, r2 double",
+    )
+
+
+def _fit_and_score(table: DataFrame) -> list[tuple]:
+    """Fit both models on a model table, keep them, and return each one's scores on the test rows."""
+    spark = table.sparkSession
+    _, train, test = _parts(table)
     linear = models.linear_regression(train, "vec", "label")
     forest = _forest(train)
-    linear.write().overwrite().save(new_path(spark, "models", "salary_linear"))
+    terms = spark.createDataFrame(models.coefficients(linear, PREDICTORS), "term string, coefficient double")
+    write_table(terms, "salary_linear", new_path(spark, "models", "salary_linear"))
     forest.write().overwrite().save(new_path(spark, "models", "salary_forest"))
     rows = []
     for name, model in (("linear", linear), ("forest", forest)):
         r = models.regression_metrics(model.transform(test), "label", "prediction").first()
         rows.append((name, r["n"], r["mse"], r["rmse"], r["mae"], r["r2"]))
     train.unpersist()
+    return rows
+
+
+def roster_to_model_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both salary models trained and scored on the delivered roster rows, and on the loaded table.
+
+    Each source goes through the whole chain alone, with its own fences, means, edges and scaling.
+    """
+    delivered = ingest_roster_csv(spark, tables_dir)
+    place = F.concat_ws(":", "file_name", "line_no").alias(KEY)
+    sources = {
+        "roster": delivered.select(place, *STAT_COLUMNS),
+        "loaded": records(spark, tables_dir, STAT_COLUMNS),
+    }
+    rows = []
+    for name, recs in sources.items():
+        table = model_table(recs)
+        n = table.count()
+        rows += [(name, model, n, *scores) for model, *scores in _fit_and_score(table)]
     return spark.createDataFrame(
-        rows, "model string, n_test bigint, mse double, rmse double, mae double, r2 double"
+        rows,
+        "source string, model string, n_rows bigint, n_test bigint, mse double, rmse double, mae double, r2 double",
+    )
+
+
+def features_and_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned records in original units: 19 numeric predictors, the tier coded by its order, and salary."""
+    derived = derive_features(_cleaned(spark, tables_dir)).drop("tier_code")
+    coded = encoding.ordinal_encode(derived, "tier_label", TIER_LABELS)
+    names, table = features.features_and_label(coded, TARGET, KEY)
+    return table.select(
+        KEY, F.array(*[col(c).cast("double") for c in names]).alias("features"), col(TARGET).alias("label")
     )
 
 
@@ -318,16 +367,10 @@ def cross_validate_all_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = _model_input(training_rows(spark, tables_dir, keep=("all_star",)))
     # About 2% of seasons are all-star ones; weighting each class by n / (2 n_class) keeps the
     # classifier from predicting "not all-star" everywhere at its default 0.5 decision.
-    counts = {r["all_star"]: r["n"] for r in training.groupBy("all_star").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    weight = F.lit(1.0)
-    for label, n in counts.items():
-        weight = F.when(F.col("all_star") == label, F.lit(total / (len(counts) * n))).otherwise(weight)
-    training = training.withColumn("class_weight", weight)
     folded = ordering.stratified_folds(training, KEY, "all_star", FOLDS).cache()
     clf = LogisticRegression(featuresCol="vec", labelCol="all_star", weightCol="class_weight", maxIter=100)
     s = models.cross_validate(clf, folded.withColumn("all_star", F.col("all_star").cast("double")),
-                              "all_star", "fold", FOLDS)
+                              "all_star", "fold", FOLDS, weight_col="class_weight")
     folded.unpersist()
     return spark.createDataFrame(
         [(FOLDS, s.accuracy, s.f1, s.roc_auc, s.precision, s.recall)],
@@ -409,6 +452,16 @@ def log_salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.log_histogram(seasons(spark, tables_dir), TARGET, 50)
 
 
+def column_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every stat column in 20 equal-width bins."""
+    return profile.column_histograms(seasons(spark, tables_dir), STAT_COLUMNS, 20)
+
+
+def target_mean_by_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean salary per value of every stat column."""
+    return profile.target_mean_by_number(seasons(spark, tables_dir), TARGET, STAT_COLUMNS, "mean_salary")
+
+
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.box_stats(seasons(spark, tables_dir), STAT_COLUMNS)
 
@@ -417,7 +470,8 @@ def explore_salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploration pass as one long report of (section, column, item, value).
 
     Roles of every column; level counts and percents of the categorical columns; numeric
-    summaries, box statistics and target means by value; and the two salary histograms.
+    summaries, box statistics, histograms and target means of every stat column; target means by
+    category; and the two finer salary histograms.
     """
     df = seasons(spark, tables_dir)
     roles = profile.classify_columns(df).select(
@@ -442,6 +496,15 @@ def explore_salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("target_mean").alias("section"), "column", F.col("value").alias("item"),
         F.col("mean_salary").alias("value"),
     )
+    number_means = profile.target_mean_by_number(df, TARGET, STAT_COLUMNS, "mean_salary").select(
+        F.lit("target_mean_by_number").alias("section"), "column", F.col("value").cast("string").alias("item"),
+        F.col("mean_salary").alias("value"),
+    )
+    bins = profile.column_histograms(df, STAT_COLUMNS, 20).select(
+        F.lit("histogram").alias("section"), "column",
+        F.format_string("%02d [%s, %s)", "bin", "low", "high").alias("item"),
+        F.col("count").cast("double").alias("value"),
+    )
     hist = profile.histogram(df, TARGET, 100).select(
         F.lit("salary_histogram").alias("section"), F.lit(TARGET).alias("column"),
         F.format_string("%03d [%s, %s)", "bin", "low", "high").alias("item"),
@@ -453,7 +516,7 @@ def explore_salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("count").cast("double").alias("value"),
     )
     out = roles
-    for part in (cats, nums, boxes, means, hist, loghist):
+    for part in (cats, nums, boxes, means, number_means, bins, hist, loghist):
         out = out.unionByName(part)
     return out
 

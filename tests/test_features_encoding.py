@@ -108,11 +108,9 @@ def test_ordinal_encode_raises_on_unknown(spark):
         encoding.ordinal_encode(bad, "t", ["low"]).collect()
 
 
-def test_level_table_distributed_ranking_matches_window(spark):
+def test_level_table_ranks_levels_in_sorted_order(spark):
     rows = [(k, f"v{k % 37:03d}", None if k % 5 == 0 else f"w{k % 11}") for k in range(400)]
     df = spark.createDataFrame(rows, "k long, a string, b string").repartition(3)
-    small = {(r["column"], r["level"]): (r["code"], r["n_levels"]) for r in encoding.level_table(df, ["a", "b"]).collect()}
-    large = {(r["column"], r["level"]): (r["code"], r["n_levels"]) for r in
-             encoding.level_table(df, ["a", "b"], window_levels=5).collect()}
-    assert small == large
-    assert small[("a", "v000")] == (0, 37) and small[("b", "w9")] == (10, 11)
+    found = {(r["column"], r["level"]): (r["code"], r["n_levels"]) for r in encoding.level_table(df, ["a", "b"]).collect()}
+    levels = {"a": sorted({r[1] for r in rows}), "b": sorted({r[2] for r in rows} - {None})}
+    assert found == {(c, v): (i, len(vs)) for c, vs in levels.items() for i, v in enumerate(vs)}

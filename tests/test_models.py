@@ -89,3 +89,33 @@ def test_cross_validate_with_naive_bayes(spark):
 def test_layout_keeps_to_the_partition_limit(spark):
     rows = spark.range(50_000).withColumnRenamed("id", "k")
     assert models.stable_layout(rows, "k", 50_000, max_parts=2).select(F.spark_partition_id()).distinct().count() == 2
+
+
+@pytest.mark.parametrize("rank_loss", ["duplicate", "constant", "sum"])
+def test_linear_regression_takes_the_minimum_norm(spark, rank_loss):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 3))
+    extra = {"duplicate": x[:, 0], "constant": np.full(200, 5.0), "sum": x[:, 0] + 100 * x[:, 1]}[rank_loss]
+    x = np.column_stack([x, extra])
+    y = x @ np.array([1.0, 2.0, -1.0, 0.5]) + 3.0 + rng.normal(scale=0.1, size=200)
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "f array<double>, label double")
+    model = models.linear_regression(models.as_vector(df, "f"))
+    slopes, *_ = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)
+    assert model.slopes == pytest.approx(list(slopes), rel=1e-6, abs=1e-6)
+    assert model.intercept == pytest.approx(y.mean() - slopes @ x.mean(0), rel=1e-6)
+    residual = model.transform(models.as_vector(df, "f")).agg(F.avg(F.col("label") - F.col("prediction"))).first()[0]
+    assert residual == pytest.approx(0.0, abs=1e-9)
+
+
+def test_class_weights_and_curve_by_roc_auc(spark):
+    rows = [(k, [float(k % 2), 1.0 - k % 2], float(k % 2), k % 2) for k in range(40)]
+    df = models.as_vector(spark.createDataFrame(rows, "k long, f array<double>, y double, fold int"), "f")
+    three = df.where("k % 2 = 0 OR k < 20")  # 20 rows of class 0, 10 of class 1
+    weights = {r["y"]: r["w"] for r in three.withColumn("w", models.class_weights(three, "y")).collect()}
+    assert weights == {0.0: 0.75, 1.0: 1.5}
+    # The features tell the classes apart, so every pair is in order.
+    folded = ordering.stratified_folds(df.drop("fold"), "k", "y", 2)
+    bayes = NaiveBayes(featuresCol="vec", labelCol="y")
+    assert models.validation_curve(bayes, folded, "y", bayes.smoothing, [0.5, 1.0], "fold", 2, score=models.roc_auc) == [
+        (0.5, 1.0, 1.0), (1.0, 1.0, 1.0)
+    ]
