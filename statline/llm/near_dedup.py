@@ -5,11 +5,11 @@ coordinate, gives all coordinates of the signature. The shifted values of a slot
 one table, so a signature is a minimum over rows of it. Documents that agree in a band of
 coordinates meet in a bucket.
 
-Equal sets are one class from the start. In a bucket, members are compared with pivots instead of
-with each other, so the work grows with the members, not with their square: first with the member that
-shares the most company over all its buckets, which is the text that the others were derived from;
-then, where that left a bucket in several components, with its smallest and largest ids. Every link is
-confirmed by the exact Jaccard similarity.
+Equal sets are one class from the start. The members of a bucket are first compared with the one that
+shares the most company over all its buckets, often the text that the others were derived from. Where
+that left a bucket in several components, all its members are compared across them, block against block,
+so texts are linked also if what they were derived from is missing. Every link is confirmed by the exact
+Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ from statline.session import write_table
 BANDS, ROWS = 24, 5
 SLOT_BITS = 20
 SLICE_BYTES = 4_000_000
+#: Texts and shingles that a block of a bucket holds on average at most; a longer text is a block's only one.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 1_000_000
+#: Cells of the largest matrix in which shared shingles are counted.
+CELLS = 1 << 22
 MIX = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -114,7 +118,7 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         texts.mapInArrow(sketch, f"doc_id {id_type}, n_shingles bigint, content binary, bands array<bigint>"), "sketches"
     )
     classes = write_table(
-        sketches.where("content IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+        sketches.where("content IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
         .select("content", "first.*"),
         "shingle_classes",
     )
@@ -138,20 +142,10 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     )
     links = write_table(_confirm(_pairs(members, central), sets, percent), "near_links")
     found = write_table(connected_components(links), "near_components")
-    # Buckets still in several components: compare across them with two more pivots.
     rooted = members.join(found, members["doc_id"] == found["node"], "left").select(
-        "band", "value", "doc_id", F.coalesce("root", "doc_id").alias("root")
+        "band", "value", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
     )
-    rooted = write_table(rooted, "near_members")
-    ends = rooted.groupBy("band", "value").agg(
-        F.min(F.struct("doc_id", "root")).alias("low"), F.max(F.struct("doc_id", "root")).alias("high"),
-        F.min("root").alias("first_root"), F.max("root").alias("last_root"),
-    ).where("first_root <> last_root")
-    pivots = ends.select("band", "value", F.explode(F.array("low", "high")).alias("end")).select(
-        "band", "value", F.col("end.doc_id").alias("pivot"), F.col("end.root").alias("pivot_root")
-    )
-    across = rooted.join(write_table(pivots, "near_pivots"), ["band", "value"]).where("root <> pivot_root")
-    more = _confirm(across.select("doc_id", "pivot").distinct(), sets, percent)
+    more = _links_across(write_table(rooted, "near_members"), sets.join(classes.select("doc_id", "bands"), "doc_id"), percent)
     found = write_table(connected_components(links.union(more)), "near_components")
     grouped = classes.select("content", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "content", F.coalesce("root", "doc_id").alias("component_id")
@@ -165,8 +159,8 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """``band``, ``value``, ``doc_id`` and ``size`` of every bucket with two members or more."""
-    at = classes.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    """``band``, ``value``, ``doc_id``, ``n_shingles`` and ``size`` of every bucket with two members or more."""
+    at = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
     sizes = at.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return write_table(at.join(write_table(sizes, "bucket_sizes"), ["band", "value"]), "bucket_members")
 
@@ -201,6 +195,114 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _links_across(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components (``root``) of each bucket's members.
+
+    A bucket's members are dealt into blocks, and each pair of blocks is compared by itself. Of the links
+    found there, as many are returned as keep its texts connected. A bucket of two has been compared before.
+    """
+    id_type = sets.schema["doc_id"].dataType.simpleString()
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    several = rooted.groupBy("band", "value").agg(
+        blocks.alias("blocks"), F.count(F.lit(1)).alias("size"), F.min("root").alias("first_root"), F.max("root").alias("last_root")
+    ).where("size > 2 AND first_root <> last_root")
+    unit = ["band", "value", "low", "high"]
+    dealt = (
+        rooted.join(write_table(several.select("band", "value", "blocks"), "near_blocks"), ["band", "value"])
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .select("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "root")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, unit):
+            band, low, high = (rows.column(c)[0].as_py() for c in ("band", "low", "high"))
+            block = rows.column("block").to_numpy()
+            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            root = rows.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+            bands = np.array(rows.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
+            found = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            wanted = root[left][:, None] != root[right]
+            if low == high:
+                wanted = np.triu(wanted)
+            for earlier in range(band):  # compared there
+                wanted &= bands[left, earlier][:, None] != bands[right, earlier]
+            at, to = wanted.any(1), wanted.any(0)
+            left, right, wanted = left[at], right[to], wanted[at][:, to]
+            if not len(left):
+                continue
+            common = shared_counts([found[i] for i in left], [found[i] for i in right])
+            linked = wanted & (100 * common >= percent * (size[left][:, None] + size[right] - common))
+            a, b = spanning_links(linked)
+            ids = rows.column("doc_id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(left[a])), ids.take(pa.array(right[b]))], ["a", "b"])
+
+    return (
+        write_table(dealt, "near_dealt").join(sets, "doc_id").select(*unit, "block", "doc_id", "root", "bands", "shingles")
+        .repartition(*unit).sortWithinPartitions(*unit).mapInArrow(compare, f"a {id_type}, b {id_type}")
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
+    """Rows equal in the integer columns ``by``, which they are sorted by, as one table each."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in by], 1)
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+        for start, stop in zip(starts[:-1], starts[1:], strict=True):
+            key = tuple(keys[start].tolist())
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set of ``left`` with each of ``right``."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.int64)
+    if not len(both):
+        return counts
+    sides = []
+    for sets in (left, right):
+        every = np.concatenate(sets)
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        column = np.minimum(np.searchsorted(both, every), len(both) - 1)
+        shared = both[column] == every
+        owner, column = owner[shared], column[shared]
+        order = np.argsort(column, kind="stable")
+        sides.append((len(sets), owner[order], column[order]))
+    width = max(1, CELLS // max(len(left), len(right)))
+    for start in range(0, len(both), width):
+        held = []
+        for n, owner, column in sides:
+            part = slice(*np.searchsorted(column, (start, start + width)))
+            cells = np.zeros((n, min(width, len(both) - start)), np.float32)
+            cells[owner[part], column[part] - start] = 1
+            held.append(cells)
+        counts += (held[0] @ held[1].T).astype(np.int64)
+    return counts
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of as many true cells as connect all rows and columns that true cells connect."""
+    group = np.arange(linked.shape[1])
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in np.flatnonzero(linked.any(1)):
+        mine = np.flatnonzero(linked[row])
+        groups, first = np.unique(group[mine], return_index=True)
+        rows.append(np.full(len(first), row))
+        columns.append(mine[first])
+        group[np.isin(group, groups)] = groups[0]
+    return np.concatenate(rows), np.concatenate(columns)
+
+
 def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of ``near_groups``, the one with the smallest id."""
     kept = near_groups(docs, length, percent).where("kept").select(F.col("doc_id").alias("__kept"))

@@ -159,6 +159,28 @@ def test_near_groups(docs):
     assert [(r["n_shingles"], r["component_id"]) for _, r in sorted(found.items())] == [(len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
+@pytest.mark.parametrize("block_texts", [40, 2_000])
+def test_near_groups_without_the_original(spark, monkeypatch, block_texts):
+    """Texts made up for the test: copies of one that is missing, each with four other words."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block_texts)
+    draw, texts = np.random.default_rng(8), []
+    for i in range(300):
+        words = [f"w{j}" for j in range(200)]
+        for at in draw.choice(200, 4, replace=False):
+            words[at] = f"new{i}x{at}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 3]) for i in range(198)} for t in texts]
+    root = list(range(300))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_groups(docs, 3, 85).collect()}
+    assert len(set(root)) > 1 and [found[i] for i in range(300)] == root
+
+
 def test_url_verdicts(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
     urls = [None, "", "no scheme", "http://", "http://a.NET", "http://a.net/", "https://x.example.net/en/1?q#f", "http://example.net/en",
