@@ -103,12 +103,10 @@ class Learner:
         lengths = np.diff(np.append(starts, len(text)))
         times = np.repeat(counts.astype(np.float32), lengths)
         in_common = np.repeat(common, lengths)
-        for turn, (bit, slots) in enumerate(bits(text, hashes)):
-            at = slice(turn, None, 8)  # every byte teaches the weights by one of its bits
-            bit, slots, own, times_ = bit[at], slots[:, at], np.float32(1), times[at]
+        for bit, slots in bits(text, hashes):
             odds = np.empty(slots.shape, np.float32)
             for context in range(CONTEXTS):
-                own = in_common[at] if context == CONTEXTS - 1 else own
+                own = in_common if context == CONTEXTS - 1 else np.float32(1)
                 zeros, ones = (self.tables[context, b][slots[context]] for b in (0, 1))
                 zeros, ones = np.maximum(zeros - own * (bit == 0), 0), np.maximum(ones - own * bit, 0)
                 odds[context] = log_odds(zeros, ones)
@@ -116,7 +114,7 @@ class Learner:
             chance = 1 / (1 + np.exp(-np.clip((odds * self.weights.astype(np.float32)[gate].T).sum(0), -30, 30)))
             for g in range(GATES):
                 own_gate = gate == g
-                x, p, n = odds[:, own_gate], chance[own_gate], times_[own_gate]
+                x, p, n = odds[:, own_gate], chance[own_gate], times[own_gate]
                 self.curvature[g] += (x * (n * np.maximum(p * (1 - p), 0.1))) @ x.T
                 self.weights[g] += np.linalg.solve(self.curvature[g], x @ (n * (bit[own_gate] - p)))
 
