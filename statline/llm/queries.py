@@ -18,6 +18,7 @@ from statline.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    quality_rules,
     token_counts,
     token_files,
     toxicity,
@@ -109,3 +110,11 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def kept_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document, and whether it is kept, with cut-offs proven on ``labels`` per language."""
+    judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+    )
