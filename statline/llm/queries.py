@@ -15,6 +15,7 @@ from statline.llm import (
     decontaminate,
     exact_dedup,
     language_model,
+    lexical_search,
     line_dedup,
     mixing,
     near_dedup,
@@ -118,3 +119,8 @@ def kept_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
     )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
