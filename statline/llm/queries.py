@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm import (
+    collocations,
     decontaminate,
     exact_dedup,
     language_model,
@@ -124,3 +125,8 @@ def kept_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
