@@ -1,52 +1,62 @@
 """Pearson correlation over pairwise-complete rows: with a target, as a matrix, redundancy.
 
-``corr`` raises on a constant column under ANSI mode and ``DataFrame.stat.corr`` does not skip
-nulls, so each r is ``try_divide(covar_samp(a, b), sd(a) * sd(b))`` with both deviations taken
-over the rows where both values are present (the stable co-moment updates, not raw sums of
-squares). r is null with fewer than two such rows or a constant column.
-
-All pairs of a report come from one job: each row is expanded into one (pair, a, b) row per
-pair of the upper triangle (a ``stack``, i.e. an ``Expand``), and a grouped aggregate with 136
-or so groups combines them, partially inside each task. One wide aggregate with hundreds of
-co-moment buffers would not fit whole-stage code generation and runs several times slower.
+Every pair is taken over the rows where both columns are present, so pairs differ in their rows, means and
+deviations. All of that lies in one matrix of co-moments. Each row becomes one vector: its standardised values
+(0 where missing), a flag for each that is present, and the squares. The sum of these vectors' products with
+themselves holds, for every pair at once, the number of shared rows and the sums of values, squares and products over
+them. Each task adds up one such matrix, and the matrices are summed in a tree: no row is expanded or shuffled.
+
+r is null with fewer than two shared rows or where a column is constant over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.columns import numeric_columns, present_double, spread
+from statline.functions.columns import numeric_columns, present_double
+
+#: A variance this small, as a share of the mean square about the column's own mean, is rounding.
+ROUNDING = 1e-13
 
 
-def pairwise_r(df: DataFrame, xs: dict[str, Column], pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """(col_a, col_b, r) for the given pairs of named expressions, in one job.
+def correlations(df: DataFrame, xs: dict[str, Column]) -> np.ndarray:
+    """r of every pair of named expressions, in their order; NaN where it is not defined.
 
-    A pair of a column with itself gives 1, or null when constant or nearly empty.
+    A column with itself has 1, or NaN when constant or nearly empty. Two passes: means and deviations, then co-moments.
     """
-    names = list(xs)
-    idx = {n: i for i, n in enumerate(names)}
-    proj = spread(df.select(*[e.alias(f"x{i}") for i, e in enumerate(xs.values())]))
-    entries = ", ".join(f"{k}, x{idx[a]}, x{idx[b]}" for k, (a, b) in enumerate(pairs))
-    long = proj.selectExpr(f"stack({len(pairs)}, {entries}) as (p, a, b)").where(
-        "a is not null and b is not null"
-    )
-    stats = long.groupBy("p").agg(
-        F.covar_samp("a", "b").alias("cov"),
-        F.stddev_samp("a").alias("sa"),
-        F.stddev_samp("b").alias("sb"),
-    )
-    labels = df.sparkSession.createDataFrame(
-        [(k, a, b, a == b) for k, (a, b) in enumerate(pairs)],
-        "p int, col_a string, col_b string, same boolean",
-    )
-    r = F.try_divide(F.col("cov"), F.col("sa") * F.col("sb"))
-    # greatest/least skip nulls, so clamp only a defined r.
-    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    r = F.when(F.col("same"), F.when(F.col("sa") > 0, F.lit(1.0))).otherwise(clamped)
-    return F.broadcast(labels).join(stats, "p", "left").select("col_a", "col_b", r.alias("r"))
+    k = len(xs)
+    if not k:
+        return np.zeros((0, 0))
+    table = df.select(*[e.alias(f"x{i}") for i, e in enumerate(xs.values())])
+    fitted = table.agg(*[f(f"x{i}") for i in range(k) for f in (F.avg, F.stddev_pop)], F.count(F.lit(1))).first()
+    if not fitted[2 * k]:
+        return np.full((k, k), np.nan)
+    values = [
+        F.coalesce((F.col(f"x{i}") - fitted[2 * i]) / fitted[2 * i + 1], F.lit(0.0)) if fitted[2 * i + 1] else F.lit(0.0)
+        for i in range(k)
+    ]
+    flags = [F.col(f"x{i}").isNotNull().cast("double") for i in range(k)]
+    vectors = table.select(array_to_vector(F.array(*values, *flags, *[v * v for v in values])).alias("v"))
+    moments = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "v"), numCols=3 * k).computeGramianMatrix().toArray()
+    shared = moments[k : 2 * k, k : 2 * k]
+    sums, squares = moments[:k, k : 2 * k], moments[2 * k :, k : 2 * k]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        variances = squares - sums**2 / shared
+        variances[(shared < 2) | (variances <= ROUNDING * squares)] = np.nan
+        r = (moments[:k, :k] - sums * sums.T / shared) / np.sqrt(variances * variances.T)
+    np.fill_diagonal(r, np.where(np.isnan(np.diag(variances)), np.nan, 1.0))
+    return np.clip(r, -1.0, 1.0)
+
+
+def _r(value: float) -> float | None:
+    return None if np.isnan(value) else float(value)
 
 
 def target_correlation(
@@ -54,39 +64,17 @@ def target_correlation(
 ) -> DataFrame:
     """(column, r, level): r with the target; 'high' if |r| > limit, else 'low' (null r too)."""
     cols = [c for c in cols if c != target]
-    xs = {c: present_double(df, c) for c in [*cols, target]}
-    rs = pairwise_r(df, xs, [(c, target) for c in cols])
-    return rs.select(
-        F.col("col_a").alias("column"),
-        "r",
-        F.when(F.abs(F.col("r")) > limit, "high").otherwise("low").alias("level"),
-    )
+    r = correlations(df, {c: present_double(df, c) for c in [*cols, target]})[-1] if cols else []
+    rows = [(c, _r(v), "high" if abs(v) > limit else "low") for c, v in zip(cols, r)]
+    return df.sparkSession.createDataFrame(rows, "column string, r double, level string")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """(col_a, col_b, r, pos_a, pos_b) for every ordered pair, the diagonal included.
-
-    Only the upper triangle and the diagonal are aggregated; the rest is mirrored.
-    """
+    """(col_a, col_b, r, pos_a, pos_b) for every ordered pair, the diagonal included."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    xs = {c: present_double(df, c) for c in cols}
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
-    upper = pairwise_r(df, xs, pairs)
-    # Each upper-triangle row yields itself and, off the diagonal, its mirror, in one pass.
-    both = F.array(
-        F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), F.col("r").alias("r")),
-        F.when(
-            F.col("col_a") != F.col("col_b"),
-            F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("r").alias("r")),
-        ),
-    )
-    full = upper.select(F.inline(F.filter(both, lambda e: e.isNotNull())))
-    pos = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, name string")
-    return (
-        full.join(F.broadcast(pos.withColumnsRenamed({"pos": "pos_a", "name": "col_a"})), "col_a")
-        .join(F.broadcast(pos.withColumnsRenamed({"pos": "pos_b", "name": "col_b"})), "col_b")
-        .select("col_a", "col_b", "r", "pos_a", "pos_b")
-    )
+    r = correlations(df, {c: present_double(df, c) for c in cols})
+    rows = [(a, b, _r(r[i, j]), i, j) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double, pos_a int, pos_b int")
 
 
 def redundant_columns(

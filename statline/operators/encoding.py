@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,6 @@ from statline.functions.columns import col, present, present_double, unpivot_col
 from statline.operators.ordering import sort_and_index
 from statline.session import write_table
 
-# A wide one-hot encoding makes one column per level; beyond this many it is refused.
-MAX_WIDE_LEVELS = 1_000
-
 
 def ordinal_encode(df: DataFrame, name: str, order: Sequence[str], out: str | None = None) -> DataFrame:
     """Map labels to 0..k-1 in the given order; nulls stay null and an unknown label raises."""
@@ -92,21 +91,18 @@ def one_hot_encode(
     cols: Sequence[str],
     drop_first: bool = True,
     dummy_na: bool = False,
-    max_levels: int = MAX_WIDE_LEVELS,
 ) -> DataFrame:
     """Wide one-hot form: replace each column with ``<col>_<level>`` 0/1 columns.
 
     Levels are appended in sorted order without the first by default; ``dummy_na`` adds
-    ``<col>_nan``. The level lists are bounded by ``max_levels`` per column.
+    ``<col>_nan``. The table gets a column per level, so use ``one_hot_vectors`` where there are many.
     """
-    levels = level_table(df, cols).where(F.col("n_levels") <= max_levels)
+    levels = level_table(df, cols)
     found: dict[str, list[str]] = {c: [] for c in cols}
     for r in levels.orderBy("column", "code").collect():
         found[r["column"]].append(r["level"])
     out = df
     for c in cols:
-        if not found[c] and df.where(present(df, c).isNotNull()).limit(1).count():
-            raise ValueError(f"column {c!r} has more than {max_levels} levels")
         x = present(out, c).cast("string")
         names = found[c][1:] if drop_first else found[c]
         new = {f"{c}_{v}": F.coalesce((x == F.lit(v)).cast("int"), F.lit(0)) for v in names}
@@ -119,6 +115,33 @@ def one_hot_encode(
     return out
 
 
+def one_hot_vectors(df: DataFrame, cols: Sequence[str], out: str = "indicators", drop_first: bool = True) -> DataFrame:
+    """Add ``out``, one sparse vector of 0/1 indicators: a place for each level of each column, in sorted order.
+
+    The first level of a column has no place by default; it and missing values are 0 everywhere. A row stores only its
+    own indicators, and levels are looked up by joins, so a column may have any number of them.
+    """
+    levels = level_table(df, cols)
+    first = int(drop_first)
+    counts = {r["column"]: r["n"] - first for r in levels.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    used = [c for c in cols if counts.get(c, 0) > 0]
+    if not used:
+        return df.withColumn(out, array_to_vector(F.array().cast("array<double>")))
+    coded, places, parts = df, [], []
+    for i, c in enumerate(used):
+        lookup = levels.where((F.col("column") == c) & (F.col("code") >= first)).select(
+            F.col("level").alias(f"__level{i}"), (F.col("code") - first).cast("double").alias(f"__code{i}")
+        )
+        coded = coded.join(lookup, present(df, c).cast("string") == F.col(f"__level{i}"), "left").drop(f"__level{i}")
+        # The place after a column's last level stands for no indicator.
+        coded = coded.withColumn(f"__code{i}", F.coalesce(f"__code{i}", F.lit(float(counts[c]))))
+        places.append(f"__code{i}")
+        parts.append(f"__part{i}")
+    sizes = df.sparkSession.createDataFrame([[float(counts[c]) for c in used]], places)
+    encoder = OneHotEncoder(inputCols=places, outputCols=parts, dropLast=True).fit(sizes)
+    return VectorAssembler(inputCols=parts, outputCol=out).transform(encoder.transform(coded)).drop(*places, *parts)
+
+
 def rare_analysis(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
     """(column, n_levels, level, n, ratio, mean_target) for each present level.
 

@@ -282,7 +282,7 @@ def classifier_scores(pred: DataFrame, label: str, prediction: str = "prediction
     return ClassifierScores((c["tp"] + c["tn"]) / n if n else 0.0, f1, auc, precision, recall)
 
 
-def _run_parallel(jobs, parallelism: int, spark=None):
+def run_parallel(jobs, parallelism: int, spark=None):
     """Run independent Spark fits from a few driver threads; results in job order.
 
     Small fits leave most cores idle between their many short jobs, so several fits share the
@@ -322,7 +322,7 @@ def cross_validate(
 
         return run
 
-    per_fold = _run_parallel([fold_job(k) for k in range(folds)], parallelism, df.sparkSession)
+    per_fold = run_parallel([fold_job(k) for k in range(folds)], parallelism, df.sparkSession)
     names = ("accuracy", "f1", "roc_auc", "precision", "recall")
     return ClassifierScores(*(sum(getattr(s, a) for s in per_fold) / len(per_fold) for a in names))
 
@@ -353,7 +353,7 @@ def validation_curve(
         return run
 
     combos = [(k, v) for v in values for k in range(folds)]
-    results = _run_parallel([fit_job(k, v) for k, v in combos], parallelism, df.sparkSession)
+    results = run_parallel([fit_job(k, v) for k, v in combos], parallelism, df.sparkSession)
     out = []
     for v in values:
         scores = [r for (k, vv), r in zip(combos, results) if vv == v]

@@ -17,9 +17,6 @@ from statline.functions.columns import col
 from statline.functions.quantiles import present_counts, select_ranks
 from statline.session import reliable_checkpoint
 
-# Stratified folds cut each class separately; a label with more classes is not a class label.
-MAX_CLASSES = 1_000
-
 
 def smallest_keys(df: DataFrame, key: str, n: int, descending: bool = False) -> list:
     """The ``n`` smallest (or largest) distinct non-null values of ``key``.
@@ -127,29 +124,22 @@ def stratified_folds(
 ) -> DataFrame:
     """Fold number 0..folds-1: within each class, records in key order cut into runs.
 
-    Run k of every class forms fold k. With ``label=None`` the whole table is one class. The
-    run boundaries are exact order statistics of the key per class (at most ``folds`` per
-    class), found without sorting the table.
+    Run k of every class forms fold k; rows without a label have no fold. With ``label=None`` the whole table is one
+    class. ``key`` must be unique. Keys are sorted by class over many tasks, so neither the number of classes nor the
+    size of one matters, and only keys and labels move.
     """
     if label is None:
-        classes = [None]
+        keys = df.select(F.lit(0).alias("__class"), col(key).alias("__key"))
     else:
-        found = df.select(col(label)).distinct().limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"{label!r} has more than {MAX_CLASSES} classes; folds need a class label")
-        classes = [r[0] for r in found if r[0] is not None]
-    sources = {}
-    for i, c in enumerate(classes):
-        in_class = F.lit(True) if c is None else (col(label) == F.lit(c))
-        sources[f"c{i}"] = F.when(in_class, col(key))
-    counts = present_counts(df, sources)
-    ranks = {s: run_bounds(counts[s], folds)[1:] for s in sources}
-    cuts = select_ranks(df, sources, ranks, counts=counts)
-    fold = None
-    for i, c in enumerate(classes):
-        s = f"c{i}"
-        starts = sorted(cuts[s][r] for r in ranks[s] if r in cuts[s])
-        f_expr = sum((col(key) >= F.lit(v)).cast("int") for v in starts) if starts else F.lit(0)
-        in_class = F.lit(True) if c is None else (col(label) == F.lit(c))
-        fold = F.when(in_class, f_expr) if fold is None else fold.when(in_class, f_expr)
-    return df.withColumn(fold_col, fold.cast("int"))
+        keys = df.select(col(label).alias("__class"), col(key).alias("__key")).where(F.col("__class").isNotNull())
+    indexed = sort_and_index(keys, "__class", "__key", index_col="__idx")
+    classes = indexed.groupBy("__class").agg(F.min("__idx").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    # The first n % folds runs have one row more than the others.
+    rank, n = F.col("__idx") - F.col("__first"), F.col("__n")
+    short, longer = F.floor(n / folds), n % folds
+    in_longer = rank < longer * (short + 1)
+    run = F.when(in_longer, F.floor(rank / (short + 1))).otherwise(
+        longer + F.floor((rank - longer * (short + 1)) / F.greatest(short, F.lit(1)))
+    )
+    numbered = indexed.join(classes, "__class").select("__key", run.cast("int").alias(fold_col))
+    return df.join(numbered, col(key) == F.col("__key"), "left").drop("__key")

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from statline.operators import (
     correlation,
     encoding,
     features,
+    forest_depths,
     missing,
     models,
     ordering,
@@ -66,6 +68,8 @@ FOREST_TREES = 100
 FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 32
 CURVE_DEPTHS = (2, 4, 6, 8, 10)
+CURVE_BINS = (8, 16, 32, 64, 128)
+BINS_CURVE_DEPTH = 5
 FOLDS = 10
 CURVE_PARALLELISM = 4
 RARE_PERC = 0.01
@@ -104,15 +108,19 @@ def clean_records(recs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def derive_features(cleaned: DataFrame) -> DataFrame:
-    """Add hit_rate, power_product (double) and the quintile tier of power_product."""
+def with_products(cleaned: DataFrame) -> DataFrame:
+    """Add hit_rate and power_product (double)."""
     hm, ab = F.col("hm_run"), F.col("at_bat")
     prod = F.col(POWER_FACTORS[0])
     for c in POWER_FACTORS[1:]:
         prod = prod * F.col(c)
-    derived = cleaned.withColumns({"hit_rate": features.ratio(hm, ab), "power_product": prod})
+    return cleaned.withColumns({"hit_rate": features.ratio(hm, ab), "power_product": prod})
+
+
+def derive_features(cleaned: DataFrame) -> DataFrame:
+    """Add hit_rate, power_product (double) and the quintile tier of power_product."""
     return features.quantile_bins(
-        derived, "power_product", 5, TIER_LABELS, code_col="tier_code", label_col="tier_label"
+        with_products(cleaned), "power_product", 5, TIER_LABELS, code_col="tier_code", label_col="tier_label"
     )
 
 
@@ -378,25 +386,86 @@ def cross_validate_all_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean train and held-out R squared of the forest per maximum depth, over ten folds."""
-    training = _model_input(training_rows(spark, tables_dir))
-    n = training.count()
+def _curve_table(spark: SparkSession, tables_dir: str, label: str | None = None) -> DataFrame:
+    """The model table with folds (by ``label``, if given), laid out for several fits at a time."""
+    training = _model_input(training_rows(spark, tables_dir, keep=(label,) if label else ()))
+    folded = ordering.stratified_folds(training, KEY, label, FOLDS)
     cores = spark.sparkContext.defaultParallelism
-    layout = models.stable_layout(training, KEY, n, max_parts=max(1, cores // CURVE_PARALLELISM))
-    folded = ordering.stratified_folds(layout, KEY, None, FOLDS)
-    folded = folded.cache()
-    rf = RandomForestRegressor(
+    return models.stable_layout(folded, KEY, training.count(), max_parts=max(1, cores // CURVE_PARALLELISM)).cache()
+
+
+def _curve_forest(spark: SparkSession) -> RandomForestRegressor:
+    return RandomForestRegressor(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
         cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark),
     )
-    curve = models.validation_curve(rf, folded, "label", rf.maxDepth, list(CURVE_DEPTHS), "fold", FOLDS,
-                                     CURVE_PARALLELISM)
+
+
+def validation_curve_forest_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean train and held-out R squared of the forest per maximum depth, over ten folds.
+
+    Each fold has one forest of the greatest depth, which is scored cut off at every other one.
+    """
+    folded = _curve_table(spark, tables_dir)
+    curve = forest_depths.depth_curve(
+        _curve_forest(spark), folded, "label", CURVE_DEPTHS, models.r2_score, folds=FOLDS, parallelism=CURVE_PARALLELISM
+    )
+    folded.unpersist()
+    return spark.createDataFrame(curve, "max_depth int, train_r2 double, validation_r2 double")
+
+
+def validation_curve_forest_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean train and held-out R squared of the forest per limit on split candidates, over ten folds.
+
+    Trees have depth 5, at which the candidates matter and 50 fits stay affordable.
+    """
+    folded = _curve_table(spark, tables_dir)
+    forest = _curve_forest(spark).setMaxDepth(BINS_CURVE_DEPTH)
+    curve = models.validation_curve(
+        forest, folded, "label", forest.maxBins, list(CURVE_BINS), "fold", FOLDS, CURVE_PARALLELISM
+    )
+    folded.unpersist()
+    return spark.createDataFrame(curve, "max_bins int, train_r2 double, validation_r2 double")
+
+
+def validation_curve_all_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean train and held-out ROC AUC of an all-star forest classifier per maximum depth, over ten stratified folds."""
+    folded = _curve_table(spark, tables_dir, "all_star")
+    forest = RandomForestClassifier(
+        featuresCol="vec", labelCol="all_star", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
+        featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
+        cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark),
+    )
+    curve = forest_depths.depth_curve(
+        forest, folded, "all_star", CURVE_DEPTHS, lambda scored, label: models.roc_auc(scored, label, "prediction"),
+        folds=FOLDS, parallelism=CURVE_PARALLELISM,
+    )
     folded.unpersist()
+    return spark.createDataFrame(curve, "max_depth int, train_roc_auc double, validation_roc_auc double")
+
+
+def salary_model_with_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the least-squares salary model without and with indicators of league, division and club.
+
+    Levels rarer than one percent of all rows count as 'Rare'.
+    """
+    text = LEAGUE_COLUMNS + ("team_code",)
+    frequent = encoding.frequent_levels(seasons(spark, tables_dir), text, RARE_PERC)
+    table = encoding.apply_rare(_model_input(training_rows(spark, tables_dir, keep=text)), frequent)
+    coded = encoding.one_hot_vectors(table, text, "indicators")
+    both = VectorAssembler(inputCols=["vec", "indicators"], outputCol="with_text").transform(coded)
+    rows = []
+    with cached(both.select("split", "label", F.col("vec").alias("numeric"), "with_text")) as parts:
+        train, test = (parts.where(F.col("split") == part) for part in ("train", "test"))
+        for name in ("numeric", "with_text"):
+            model = models.linear_regression(train, name, "label")
+            fitted, unseen = (
+                models.regression_metrics(model.transform(part), "label", "prediction").first() for part in (train, test)
+            )
+            rows.append((name, len(model.slopes), fitted["r2"], unseen["r2"], unseen["rmse"]))
     return spark.createDataFrame(
-        [(int(d), tr, va) for d, tr, va in curve],
-        "max_depth int, train_r2 double, validation_r2 double",
+        rows, "feature_set string, n_features bigint, train_r2 double, test_r2 double, test_rmse double"
     )
 
 

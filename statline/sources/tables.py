@@ -27,12 +27,17 @@ def widen_integers(df: DataFrame) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame:
-    """Comma-separated file(s) with a header; ``NA`` and empty fields are null.
+    """Comma-separated file(s) with a header each; fields that are empty or ``NA``, quoted or not, are null.
 
-    Without a schema, types are inferred (an extra pass over the files) and integers are
-    widened to bigint. Give a schema for large inputs.
+    Fields may be quoted; inside quotes, commas and line breaks are text, a doubled quote is one, and a backslash is
+    itself. Spaces around text stay. With a ``schema``, its names must be those of the header, and a number that doesn't
+    parse is null. Without one, types are inferred (an extra pass over the files) and integers widened to bigint.
+
+    As a line break may lie inside a field, a file is read by one task: deliver large tables as many files.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("mode", "PERMISSIVE")
+    reader = spark.read.options(
+        header=True, multiLine=True, quote='"', escape='"', nullValue="NA", emptyValue="NA", enforceSchema=False
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return widen_integers(reader.option("inferSchema", True).csv(path))

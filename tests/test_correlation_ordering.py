@@ -107,3 +107,27 @@ def test_hot_value_and_hot_copies(spark):
     order = sorted(set(rows), key=lambda r: (r[1], r[0]))
     assert idx == {k: i for i, (k, _) in enumerate(order)}
     assert ordering.smallest_keys(df, "k", 3) == [1, 2, 3]
+
+
+def test_correlation_equals_pandas_with_gaps(spark):
+    """Random numbers made up for the test, with gaps, a constant, far-off means and a column that is constant where shared."""
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 4))
+    table = pd.DataFrame({"a": x[:, 0], "b": 1e7 + x[:, 0] + x[:, 1], "c": x[:, 2] * 1e-6, "d": 0.1, "e": x[:, 3]})
+    table.loc[rng.random(500) < 0.3, "a"] = np.nan
+    table.loc[rng.random(500) < 0.3, "c"] = np.nan
+    table["f"] = np.where(table["a"].isna(), x[:, 3], 2.0)
+    table["g"] = np.where(np.arange(500) < 1, 1.0, np.nan)
+    found = {(r["col_a"], r["col_b"]): r["r"] for r in correlation.correlation_matrix(spark.createDataFrame(table).repartition(5)).collect()}
+    expected = table.corr()
+    for a in table:
+        for b in table:
+            wanted = expected.loc[a, b]
+            if "d" in (a, b) or "g" in (a, b) or {a, b} == {"a", "f"}:
+                assert found[a, b] is None
+            else:
+                assert abs(found[a, b] - wanted) < 1e-7, (a, b)
+    assert correlation.correlation_matrix(spark.createDataFrame(table).limit(0)).where("r is not null").count() == 0

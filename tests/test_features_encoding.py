@@ -114,3 +114,18 @@ def test_level_table_ranks_levels_in_sorted_order(spark):
     found = {(r["column"], r["level"]): (r["code"], r["n_levels"]) for r in encoding.level_table(df, ["a", "b"]).collect()}
     levels = {"a": sorted({r[1] for r in rows}), "b": sorted({r[2] for r in rows} - {None})}
     assert found == {(c, v): (i, len(vs)) for c, vs in levels.items() for i, v in enumerate(vs)}
+
+
+def test_one_hot_vectors_take_any_number_of_levels(spark):
+    rows = [(i, f"v{i % 1_500:04d}" if i % 100 else None, "only", "ab"[i % 2]) for i in range(4_000)]
+    df = spark.createDataFrame(rows, "id int, many string, one string, two string")
+    coded = encoding.one_hot_vectors(df, ["many", "one", "two"], "v")
+    assert coded.columns == ["id", "many", "one", "two", "v"]
+    levels = sorted({many for _, many, _, _ in rows if many})[1:]
+    for r in coded.collect():
+        expected = [levels.index(r["many"])] if r["many"] in levels else []
+        expected += [len(levels)] if r["two"] == "b" else []
+        assert r["v"].size == len(levels) + 1 and r["v"].indices.tolist() == expected and set(r["v"].values) <= {1.0}
+    whole = encoding.one_hot_vectors(df.limit(3), ["two"], "v", drop_first=False)
+    assert sorted(tuple(r["v"].toArray()) for r in whole.collect()) == [(0.0, 1.0), (1.0, 0.0), (1.0, 0.0)]
+    assert encoding.one_hot_vectors(df, ["one"], "v").first()["v"].size == 0

@@ -28,3 +28,17 @@ def test_odd_names_and_nan(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, float("nan")), (3.0, 6.0)], "`a.b` double, `İ x` double")
     rows = {r["column"]: (r["count"], r["mean"]) for r in profile.describe_numeric(df).collect()}
     assert rows == {"a.b": (3, 2.0), "İ x": (2, 4.0)}
+
+
+def test_read_csv_keeps_quoted_text(spark, tmp_path):
+    """Made-up files: quotes, commas, line breaks, backslashes and both ways to write what is missing."""
+    (tmp_path / "a.csv").write_text(
+        'id,text,n\n1,"a ""q"" b",5\n2,"two\nlines, one field",NA\n3,"ends in a backslash\\",7\n4,"",""\n5,NA,\n6,"NA","NA"\n'
+    )
+    (tmp_path / "b.csv").write_text('id,text,n\n7,  padded é  ,-3\n8,C:\\new,8\n9,"cr\r\nlf",9\n')
+    df = read_csv(spark, str(tmp_path), "id bigint, text string, n bigint")
+    assert sorted(map(tuple, df.collect())) == [
+        (1, 'a "q" b', 5), (2, "two\nlines, one field", None), (3, "ends in a backslash\\", 7), (4, None, None),
+        (5, None, None), (6, None, None), (7, "  padded é  ", -3), (8, "C:\\new", 8), (9, "cr\r\nlf", 9),
+    ]
+    assert df.select("text").where("id = 3").first()[0].endswith("\\")
