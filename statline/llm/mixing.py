@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.llm.columns import SPACE, word_count
+from statline.llm.columns import word_count
 from statline.session import write_table
 
 
@@ -26,14 +26,18 @@ def cycled_weights(*weights: float) -> Column:
     return F.get(F.array(*[F.lit(float(w)) for w in weights]), F.col("source_rank") % len(weights))
 
 
-def apportion(parties: DataFrame, within: list[str], votes: str, seats: str, out: str) -> DataFrame:
+def apportion(parties: DataFrame, within: list[str], votes: str, seats: str, out: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Sainte-Laguë: add ``out``, the seats of each party, the ``seats`` highest quotients winning.
 
     ``seats`` is the same for all rows equal in ``within``. With n parties, the quotients that
     win for ``seats - n / 2`` by rounding are certain and those beyond ``seats + n / 2`` are out,
-    so at most 2 n quotients between them are ranked, however many seats there are.
+    so at most 2 n quotients between them are ranked, however many seats there are. Equal quotients win in the order
+    of the columns ``ties``; where these tell all parties apart, the seats don't depend on how rows are laid out.
     """
     group = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
+    order = [F.col(c).asc_nulls_last() for c in ties]
+    # Sums of fractions depend on their order, so it is fixed.
+    whole = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing) if ties else group
     rate = lambda half: F.coalesce(
         F.greatest(F.col(seats) + half * F.col("__n") / 2, F.lit(0.0)) / F.nullif(F.col("__sum"), F.lit(0.0)),
         F.lit(0.0),
@@ -42,7 +46,7 @@ def apportion(parties: DataFrame, within: list[str], votes: str, seats: str, out
     bounds = (
         parties.withColumn("__party", F.monotonically_increasing_id())
         .withColumn("__n", F.count(F.lit(1)).over(group))
-        .withColumn("__sum", F.sum(F.col(votes).cast("double")).over(group))
+        .withColumn("__sum", F.sum(F.col(votes).cast("double")).over(whole))
         .withColumn("__sure", rounded(-1))
         .withColumn("__most", F.when(F.col(seats) > 0, rounded(1)).otherwise(F.lit(0)))
         .withColumn("__left", F.col(seats) - F.sum("__sure").over(group))
@@ -51,7 +55,7 @@ def apportion(parties: DataFrame, within: list[str], votes: str, seats: str, out
     ranked = bounds.withColumn("__seat", F.explode_outer(open_seats)).withColumn(
         "__rank",
         F.row_number().over(
-            group.orderBy((F.col(votes) / (2 * F.col("__seat") - 1)).desc_nulls_last(), F.col("__party"))
+            group.orderBy((F.col(votes) / (2 * F.col("__seat") - 1)).desc_nulls_last(), *order, F.col("__party"))
         ),
     )
     won = F.count_if(F.col("__seat").isNotNull() & (F.col("__rank") <= F.col("__left")))
@@ -125,13 +129,14 @@ def mix_sources(
     targets = source_targets(sizes, weight, share, max_repeats).withColumn(
         "votes", F.coalesce(F.col("blocks") * F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     )
-    seats = F.round(F.sum("votes").over(Window.partitionBy(F.lit(0)))).cast("bigint")
-    by_source = apportion(targets.withColumn("seats", seats), [], "votes", "seats", "source_blocks").select(
+    all_sources = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
+    seats = F.round(F.sum("votes").over(all_sources.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).cast("bigint")
+    by_source = apportion(targets.withColumn("seats", seats), [], "votes", "seats", "source_blocks", ties=("source",)).select(
         F.col("source").alias("of_source"), "source_size", "target",
         F.least(F.col("source_blocks"), F.col("blocks") * max_repeats).alias("source_blocks"),
     )
     by_shard = groups.join(by_source, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    quotas = apportion(by_shard, ["source"], "shard_blocks", "source_blocks", "quota").select(
+    quotas = apportion(by_shard, ["source"], "shard_blocks", "source_blocks", "quota", ties=("shard",)).select(
         F.col("source").alias("of_source"), F.col("shard").alias("of_shard"),
         "source_size", "target", "shard_size", "shard_blocks", "quota",
     )
@@ -154,25 +159,26 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: one row per copy taken, with the columns of ``docs``.
+    """The mixed corpus: one row per copy taken, whole documents only, with the columns of ``docs``.
 
-    A part taken of a document is its text up to that many words. ``doc_id`` must be unique.
+    Where ``mix`` takes part of a document, the corpus has all of it or nothing. Of each source these documents are
+    gone through from the longest to the shortest, one being taken whenever the parts so far add up to another
+    document, so a source's words differ from its target by about one document at most.
+
+    Rows equal in ``doc_id`` (null too) are taken equally often, as often as the one that ``mix`` takes most.
     """
-    chosen = mix.where(F.col("taken") > 0).select(
-        F.col("doc_id").alias("__id"), *[F.col(c).alias(f"__{c}") for c in ("copies", "part", "size")]
-    )
-    words = F.regexp_extract_all("text", F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
-    part = F.when(F.col("__part") == F.col("__size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("__part").cast("int")), "")
-    )
-    copies = F.concat(
-        F.array_repeat(F.col("text"), F.col("__copies").cast("int")),
-        F.when(F.col("__part") > 0, F.array(part)).otherwise(F.array().cast("array<string>")),
-    )
-    joined = docs.join(chosen, F.col("doc_id") == F.col("__id")).withColumn("__copy", F.explode(copies))
-    return joined.select(
-        *[
-            {"text": F.col("__copy").alias("text"), "n_chars": F.length("__copy").cast("bigint").alias("n_chars")}.get(c, F.col(c))
-            for c in docs.columns
-        ]
-    )
+    mix = write_table(mix.where(F.col("taken") > 0).select("doc_id", "source", "size", "copies", "part"), "mix")
+    # One document of each source and shard at most is cut.
+    cut = mix.where((F.col("part") > 0) & (F.col("part") < F.col("size")))
+    order = Window.partitionBy("source").orderBy(F.col("size").desc(), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.col("part") / F.col("size")
+    due = F.floor(F.sum(share).over(order) + 0.5)
+    earlier = F.lag("due", 1, 0).over(Window.partitionBy("source").orderBy(F.col("size").desc(), "doc_id"))
+    rounded = cut.withColumn("due", due).withColumn("more", F.col("due") - earlier)
+    whole = mix.select("doc_id", (F.col("copies") + (F.col("part") == F.col("size")).cast("bigint")).alias("copies"), F.lit(0).alias("more"))
+    chosen = whole.union(rounded.select("doc_id", F.lit(0), "more")).groupBy(F.col("doc_id").alias("__id")).agg(
+        (F.max("copies") + F.max("more")).alias("__copies")
+    )
+    joined = docs.join(chosen.where(F.col("__copies") > 0), F.col("doc_id").eqNullSafe(F.col("__id")))
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies")))
+    return joined.withColumn("__copy", copies).select(*[f"`{c}`" for c in docs.columns])

@@ -92,7 +92,8 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     at least ``percent`` of their union. Returns one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable by links) and ``kept``, whether that is its own.
     Words are split at ASCII white space, A-Z in lower case. A text with fewer words is one shingle; a
-    null, empty or blank text has none and is linked with nothing.
+    null, empty or blank text has none and is linked with nothing. A row without ``doc_id`` is in no group: it has
+    no component and is kept. Rows that share a ``doc_id`` are one document and stay or go together.
     """
     small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -118,7 +119,7 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         texts.mapInArrow(sketch, f"doc_id {id_type}, n_shingles bigint, content binary, bands array<bigint>"), "sketches"
     )
     classes = write_table(
-        sketches.where("content IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
+        sketches.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
         .select("content", "first.*"),
         "shingle_classes",
     )
@@ -153,8 +154,11 @@ def near_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     return (
         sketches.select("doc_id", "n_shingles", "content")
         .join(write_table(grouped, "near_classes"), "content", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .select(
+            "doc_id", "n_shingles",
+            F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+        )
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
@@ -305,5 +309,5 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of ``near_groups``, the one with the smallest id."""
-    kept = near_groups(docs, length, percent).where("kept").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
+    dropped = near_groups(docs, length, percent).where("NOT kept").select(F.col("doc_id").alias("__dropped"))
+    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.llm.columns import small_batches, text_slices
-from statline.llm.token_pieces import PieceEncoder, read_spec, vocabulary_size
+from statline.llm.token_pieces import read_spec, vocabulary_size, worker_encoder
 from statline.session import new_path
 
 #: Text of one block in bytes; a longer document has a block of its own.
@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, path: st
     spec = docs.sparkSession.sparkContext.broadcast(text)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, start = PieceEncoder(spec.value), 0
+        known, start = worker_encoder(spec.value), 0
         for block, (rows, texts) in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
             ids, counts = known.token_ids([t.decode("utf-8", "replace") for t in texts])
             ends = np.cumsum(counts)

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -37,11 +38,14 @@ def vocabulary_size(spec: str) -> int:
     return max([*described["model"]["vocab"].values(), *added]) + 1
 
 
-class PieceEncoder:
-    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters.
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> PieceEncoder:
+    """The encoder of this Python worker: it outlives tasks, so each one starts with the pieces of those before."""
+    return PieceEncoder(spec)
+
 
-    Each task makes its own, so that Python workers, which outlive tasks, keep nothing of it.
-    """
+class PieceEncoder:
+    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters."""
 
     def __init__(self, spec: str, memory: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
