@@ -433,13 +433,14 @@ def validation_curve_all_star(spark: SparkSession, tables_dir: str) -> DataFrame
     """Mean train and held-out ROC AUC of an all-star forest classifier per maximum depth, over ten stratified folds."""
     folded = _curve_table(spark, tables_dir, "all_star")
     forest = RandomForestClassifier(
-        featuresCol="vec", labelCol="all_star", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
+        featuresCol="vec", labelCol="all_star", weightCol="class_weight", numTrees=FOREST_TREES, maxBins=FOREST_MAX_BINS,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=FOREST_SEED,
         cacheNodeIds=True, maxMemoryInMB=models.tree_memory_mb(spark),
     )
     curve = forest_depths.depth_curve(
         forest, folded, "all_star", CURVE_DEPTHS, lambda scored, label: models.roc_auc(scored, label, "prediction"),
         folds=FOLDS, parallelism=CURVE_PARALLELISM,
+        prepare=lambda train: train.withColumn("class_weight", models.class_weights(train, "all_star")),
     )
     folded.unpersist()
     return spark.createDataFrame(curve, "max_depth int, train_roc_auc double, validation_roc_auc double")
