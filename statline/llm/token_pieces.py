@@ -12,8 +12,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -38,14 +37,11 @@ def vocabulary_size(spec: str) -> int:
     return max([*described["model"]["vocab"].values(), *added]) + 1
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(spec: str) -> PieceEncoder:
-    """The encoder of this Python worker: it outlives tasks, so each one starts with the pieces of those before."""
-    return PieceEncoder(spec)
-
-
 class PieceEncoder:
-    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters."""
+    """Encodes texts with one tokenizer, remembering pieces up to ``memory`` characters.
+
+    Each task makes its own, so that Python workers, which outlive tasks, keep nothing of it.
+    """
 
     def __init__(self, spec: str, memory: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -84,14 +80,14 @@ class PieceEncoder:
         if self.characters > self.memory:
             self._forget()
         known = self.known
-        new = [p for p in dict.fromkeys(p for ps in cut for p in ps) if p not in known]
+        pieces = list(chain.from_iterable(cut))
+        new = list(set(pieces).difference(known))
         for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[piece] = len(self.ends) - 1
             self.ids.extend(encoded.ids)
             self.ends.append(len(self.ids))
         self.characters += sum(map(len, new))
-        total = sum(map(len, cut))
-        index = np.fromiter((known[p] for ps in cut for p in ps), np.int64, total)
+        index = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
         return index, np.fromiter(accumulate(map(len, cut)), np.int64, len(cut)), np.array(self.ends)
 
     def counts(self, texts: list[str]) -> np.ndarray:
