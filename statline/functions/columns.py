@@ -104,7 +104,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups scans in a few tasks; an expansion of every row
     (one row per column pair, say) would then run on a few cores. A round-robin repartition
     (sorted first, so a retried task gets the same rows) fixes that; inputs that already have
-    enough partitions are left alone and pay nothing.
+    enough partitions are left alone and pay nothing. Only for scans: to count the partitions of a table that comes out
+    of a shuffle, Spark would run that shuffle.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:

@@ -8,7 +8,9 @@ statistics by bracketing:
 2. While more than ``max_bracket_rows`` values lie strictly between a bracket's bounds (a bound
    that repeats is one distinct value, however often), narrow it with
    ``percentile_approx`` (a mergeable sketch) restricted to the bracket, and verify the new
-   bracket with exact counts. A failed check keeps the old bracket and widens the margin.
+   bracket with exact counts. The sketch's error is bounded, so every pass leaves about a thousandth of
+   the values: ten trillion take three passes, whatever the data. Should a check fail, the bracket stays and its
+   margin grows fourfold, which ends once the margin covers all of it.
 3. Count the distinct values inside each bracket (partial aggregation first, so a value that
    repeats a billion times becomes one row per task), order them with a window partitioned
    by bracket, and pick the wanted ranks with a join against the small table of targets.
@@ -27,8 +29,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions.columns import spread
-
 DEFAULT_ACCURACY = 10_000
 DEFAULT_MAX_BRACKET_ROWS = 2_000_000
 
@@ -122,7 +122,6 @@ def select_ranks(
     counts: dict[str, int] | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
-    max_rounds: int = 8,
 ) -> dict[str, dict[int, Any]]:
     """Exact order statistics: ``{source: {rank: value}}`` for 0-based ranks among non-null values.
 
@@ -135,13 +134,12 @@ def select_ranks(
         wanted = sorted({int(r) for r in ranks.get(name, ()) if 0 <= int(r) < n[name]})
         if wanted:
             brackets.append(_Bracket(name, inside=n[name], between=n[name], ranks=wanted))
-    for _ in range(max_rounds):
-        big = [b for b in brackets if b.between > max_bracket_rows]
-        if not big:
-            break
-        brackets = [b for b in brackets if b.between <= max_bracket_rows] + _refine(
-            df, sources, big, accuracy
-        )
+    narrowed: list[_Bracket] = []
+    while brackets:
+        big = [b for b in brackets if b.between > max_bracket_rows and b.margin < accuracy]
+        narrowed += [b for b in brackets if b not in big]
+        brackets = _refine(df, sources, big, accuracy) if big else []
+    brackets = narrowed
     result: dict[str, dict[int, Any]] = {name: {} for name in sources}
     if not brackets:
         return result
@@ -162,7 +160,7 @@ def select_ranks(
             x = sources[b.source]
             entries.append(F.when(b.contains(x), x.cast(type_name)).alias(f"s{bi}"))
         values = (
-            spread(df.select(*entries))
+            df.select(*entries)
             .unpivot([], [F.col(f"s{bi}").alias(str(bi)) for bi in ids], "b", "v")
             .where(F.col("v").isNotNull())
             .select(F.col("b").cast("int").alias("b"), "v")

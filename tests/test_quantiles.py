@@ -64,3 +64,32 @@ def test_approx_quantiles_stay_within_rank_error(frame):
         assert v in clean
         assert below - 0.001 * n <= p * n <= upto + 0.001 * n
     assert got[0] == clean[0] and got[-1] == clean[-1]
+
+
+def test_few_passes_for_any_data(spark, monkeypatch):
+    """Made-up columns: widely spread, mostly one value, and all distinct."""
+    from statline.functions import quantiles
+
+    rounds = []
+    refine = quantiles._refine
+    monkeypatch.setattr(quantiles, "_refine", lambda *a: rounds.append(1) or refine(*a))
+    df = spark.range(200_000).selectExpr(
+        "id", "case when id % 10 = 0 then id else 5 end as mostly", "exp(id / 500.0) * (1 - 2 * (id % 2)) as wide"
+    )
+    sources = {c: df[c].cast("double") for c in df.columns}
+    found = quantiles.exact_quantiles(df, sources, (0.1, 0.5, 0.95), max_bracket_rows=1_000)
+    assert len(rounds) <= 2
+    for name, values in df.select(*[e.alias(c) for c, e in sources.items()]).toPandas().items():
+        assert found[name] == pytest.approx(list(values.quantile([0.1, 0.5, 0.95])), rel=1e-12)
+
+
+def test_split_of_a_distinct_table_runs_few_jobs(spark):
+    from statline.operators.ordering import train_test_split
+
+    spark.sparkContext.setJobGroup("split-jobs", "split")
+    try:
+        table = spark.range(5_000).selectExpr("id % 4000 as id").distinct()
+        assert train_test_split(table, "id").where("split = 'test'").count() == 800
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("split-jobs")) <= 16
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
