@@ -76,6 +76,26 @@ def sort_and_index(
     )
 
 
+def rank_within(df: DataFrame, group: str, by: str, out: str = "rank") -> DataFrame:
+    """Add 1 plus the number of rows of the same group with a smaller ``by``; null where ``by`` is null.
+
+    All groups are sorted together over many tasks, so a group may hold any share of the rows. Only values that several
+    rows of a group share are looked up again, to give these rows the rank of their first.
+    """
+    placed = sort_and_index(df, group, by, index_col="__idx")
+    keys = [col(group).alias("__group"), col(by).alias("__by")]
+    ranked = col(by).isNotNull()
+    firsts = placed.groupBy(keys[0]).agg(F.min(F.when(ranked, F.col("__idx"))).alias("__first"))
+    shared = placed.where(ranked).groupBy(*keys).agg(F.min("__idx").alias("__tied"), F.count(F.lit(1)).alias("__n"))
+    same_group = col(group).eqNullSafe(F.col("__group"))
+    return (
+        placed.join(firsts, same_group).drop("__group")
+        .join(shared.where("__n > 1"), same_group & (col(by) == F.col("__by")), "left")
+        .withColumn(out, F.when(ranked, F.coalesce("__tied", "__idx") - F.col("__first") + 1))
+        .select(*[col(c) for c in df.columns], out)
+    )
+
+
 def split_hash(key: str, seed: int) -> Column:
     """A repeatable 64-bit hash of the key and the seed; the same on any cluster or layout."""
     return F.xxhash64(F.lit(seed), col(key))

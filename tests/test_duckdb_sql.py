@@ -12,10 +12,11 @@ from tests.conftest import SQL_DIR, assert_same_rows, data_dir, duck_for, expect
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 STREAMING = {"ingest_roster_csv_stream", "streaming_salary_by_league"}
+ELSEWHERE = {"trusted_player_seasons"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", [n for n in NAMES if n not in STREAMING])
+@pytest.mark.parametrize("name", [n for n in NAMES if n not in STREAMING | ELSEWHERE])
 def test_job_matches_duckdb_sql(spark, scale, name):
     path = data_dir(scale)
     job = getattr(hitters, name)
