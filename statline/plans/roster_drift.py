@@ -22,8 +22,9 @@ def utc_month(time: Column) -> Column:
 def roster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of arrival and stat column: missing shares, and the distance of the values from the loaded ones."""
     lines = roster.classify_lines(read_table(spark, tables_dir, "roster_lines"))
-    accepted = lines.where(F.col("kind") == "accepted")
-    delivered = write_table(accepted.select(utc_month(F.col("received_at")).alias("month"), *STAT_COLUMNS), "delivered")
+    # Written before the filter: with it, the parse would be one expression too large for generated code.
+    parsed = lines.select("kind", utc_month(F.col("received_at")).alias("month"), *STAT_COLUMNS)
+    delivered = write_table(parsed, "parsed_roster_lines").where(F.col("kind") == "accepted").drop("kind")
     with cached(records(spark, tables_dir, STAT_COLUMNS)) as loaded:
         shares = loaded.agg(*[F.avg(is_missing(loaded, c).cast("double")).alias(c) for c in STAT_COLUMNS]).first()
         distances = drift.distribution_distances(delivered, loaded, STAT_COLUMNS, "month")
