@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from statline.llm import (
-    context_mixing,
     decontaminate,
     exact_dedup,
     language_model,
@@ -214,20 +213,6 @@ def test_language_model(docs):
         assert row["score"] < 0
 
 
-def test_every_bit_teaches_the_weights():
-    """So the order of words within a batch makes no difference."""
-    words = [f"w{i * i}".encode() for i in range(300)]
-    kinds, counts, common = np.zeros(300, np.int64), np.arange(1, 301), np.arange(300) % 2 == 0
-    tables = np.zeros((context_mixing.CONTEXTS, 2, context_mixing.SLOTS), np.float32)
-    context_mixing.count_bits(tables, words, kinds, counts, common)
-    learned = []
-    for order in (np.arange(300), np.arange(300)[::-1]):
-        learner = context_mixing.Learner(tables)
-        learner.learn([words[i] for i in order], kinds, counts[order], common[order])
-        learned.append(learner.weights)
-    assert learned[0] == pytest.approx(learned[1], abs=1e-3)
-
-
 def test_toxicity_learns(spark):
     rows = [(i, f"text number{i % 17} about things " + ("you zorgling" if i % 5 == 0 else "fine day")) for i in range(200)]
     texts = spark.createDataFrame([*rows, (200, None), (201, "a zorglings word"), (202, "")], "doc_id bigint, text string")
