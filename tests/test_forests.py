@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from statline.operators import forests, models
+from statline.operators import forest_depths, forests, models
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,12 @@ def test_constant_label_and_no_rows(spark, table):
     assert forest.featureImportances.toArray().sum() == 0
     with pytest.raises(ValueError, match="rows to learn from"):
         models.random_forest(frame.limit(0))
+
+
+def test_curve_by_depth_equals_separate_fits(table):
+    folded = table[0].withColumn("fold", F.col("k") % 2)
+    forest = forests.ForestRegressor(featuresCol="vec", numTrees=5, maxBins=16)
+    curve = forest_depths.depth_curve(forest, folded, "label", (1, 3), models.r2_score, folds=2, parallelism=1)
+    expected = models.validation_curve(forest, folded, "label", forest.maxDepth, [1, 3], folds=2, parallelism=1)
+    for found, wanted in zip(curve, expected, strict=True):
+        assert found == pytest.approx(wanted, rel=1e-9)
