@@ -83,6 +83,19 @@ def test_few_passes_for_any_data(spark, monkeypatch):
         assert found[name] == pytest.approx(list(values.quantile([0.1, 0.5, 0.95])), rel=1e-12)
 
 
+def test_large_tables_are_counted_not_sketched(spark, monkeypatch):
+    """Made-up numbers with both infinities, both zeros, NaN and the ends of the integers, against a plain sort."""
+    monkeypatch.setattr(F, "percentile_approx", lambda *a: pytest.fail("one sketch for each quantile is too slow"))
+    rng = np.random.default_rng(3)
+    x = [*rng.normal(0, 5, 900), *[0.25] * 200, 0.0, -0.0, np.inf, -np.inf, np.nan, 1e300, -5e-324]
+    k = [*rng.integers(-(2**40), 2**40, len(x) - 2), 2**63 - 1, -(2**63)]
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, k)], "x double, k long").repartition(3)
+    every = range(len(x))
+    got = select_ranks(df, {"x": F.col("x"), "k": F.col("k")}, {"x": every, "k": every}, max_bracket_rows=20)
+    assert [got["k"][r] for r in every] == sorted(map(int, k))
+    assert np.array_equal([got["x"][r] for r in every], np.sort(x), equal_nan=True)
+
+
 def test_split_of_a_distinct_table_runs_few_jobs(spark):
     from statline.operators.ordering import train_test_split
 
