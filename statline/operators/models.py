@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.columns import col
-from statline.operators import forests
+from statline.operators import forests, logistic
 
 ROWS_PER_TRAINING_PARTITION = 250_000
 MIN_ROWS_PER_TRAINING_PARTITION = 2_000
@@ -301,6 +302,15 @@ def run_parallel(jobs, parallelism: int, spark=None):
         return [f.result() for f in futures]
 
 
+def _is_plain_logistic(estimator: Estimator, weight_col: str | None) -> bool:
+    """Whether this is a logistic regression with no other settings than its columns and iterations."""
+    if not isinstance(estimator, LogisticRegression):
+        return False
+    changed = {p.name for p in estimator.params if estimator.isSet(p)}
+    weight = estimator.getWeightCol() if "weightCol" in changed else None
+    return changed <= {"featuresCol", "labelCol", "weightCol", "maxIter"} and weight == weight_col
+
+
 def cross_validate(
     estimator: Estimator,
     df: DataFrame,
@@ -313,12 +323,20 @@ def cross_validate(
     """Unweighted mean over folds of the held-out classifier scores.
 
     ``df`` carries a fold number per row (see ``stratified_folds``); each fold is scored by a
-    model fitted on the others. Folds are fitted ``parallelism`` at a time. ``weight_col`` names the
-    estimator's weight column, filled with the class weights of each fit's own training rows.
+    model fitted on the others. Folds are fitted ``parallelism`` at a time, those of a logistic regression
+    without a penalty all at once. ``weight_col`` names the estimator's weight column, filled with the class
+    weights of each fit's own training rows.
     """
+    fitted = None
+    if _is_plain_logistic(estimator, weight_col):
+        fitted = logistic.fit_without_each(
+            df, estimator.getFeaturesCol(), label, fold_col, folds, balanced=bool(weight_col), max_steps=estimator.getMaxIter()
+        )
 
     def fold_job(k: int):
         def run() -> ClassifierScores:
+            if fitted:
+                return classifier_scores(fitted[k].transform(df.where(F.col(fold_col) == k)), label)
             train = df.where(F.col(fold_col) != k)
             if weight_col:
                 train = train.withColumn(weight_col, class_weights(train, label))
