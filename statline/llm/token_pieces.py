@@ -2,7 +2,7 @@
 
 A byte-level tokenizer never joins characters across the start of a run of white space, nor a
 letter and the comma or full stop after it, so a text may be cut there without changing its ids. Words repeat, so most pieces of a text have been met
-before: only new ones are handed to the library, as one batch, and a text of any length costs no
+before: only new ones are handed to the library, many joined to one text, and a text of any length costs no
 more memory than its pieces. Tokenizers that cut texts otherwise encode them whole.
 """
 
@@ -12,7 +12,8 @@ import json
 import os
 import re
 from array import array
-from itertools import accumulate, chain
+from collections import defaultdict
+from itertools import accumulate, chain, count, islice, pairwise
 
 import numpy as np
 
@@ -23,6 +24,9 @@ PIECE = re.compile(
     rf" ?[^\W\d_]+(?=[,.{WHITE}]|\Z)| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
 
+#: Pieces that are joined to one text at most.
+JOINED = 200
+
 
 def read_spec(path: str) -> str:
     """A tokenizer's ``.json`` file as text, to be sent to the tasks."""
@@ -32,7 +36,10 @@ def read_spec(path: str) -> str:
 
 def vocabulary_size(spec: str) -> int:
     """One more than the largest id of the tokenizer."""
-    described = json.loads(spec)
+    return _size(json.loads(spec))
+
+
+def _size(described: dict) -> int:
     added = [t["id"] for t in described.get("added_tokens") or []]
     return max([*described["model"]["vocab"].values(), *added]) + 1
 
@@ -58,11 +65,15 @@ class PieceEncoder:
         )
         added = [re.escape(t["content"]) for t in described.get("added_tokens") or []]
         self.added = re.compile("(" + "|".join(added) + ")") if added else None
+        # The bytes that each id stands for: a byte-level vocabulary has one character per byte.
+        self.widths = np.zeros(_size(described), np.int64)
+        for token, number in described["model"]["vocab"].items() if self.cuts else ():
+            self.widths[number] = len(token)
         self.memory = memory
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict(count().__next__)
         self.characters = 0
         self.ids, self.ends = array("I"), array("q", [0])
 
@@ -79,17 +90,36 @@ class PieceEncoder:
         cut = [self.pieces(t) for t in texts]
         if self.characters > self.memory:
             self._forget()
-        known = self.known
-        pieces = list(chain.from_iterable(cut))
-        new = list(set(pieces).difference(known))
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = len(self.ends) - 1
-            self.ids.extend(encoded.ids)
-            self.ends.append(len(self.ids))
-        self.characters += sum(map(len, new))
-        index = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+        known, before = self.known, len(self.known)
+        index = np.fromiter(map(known.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
+        new = list(islice(reversed(known), len(known) - before))[::-1]
+        if new:
+            ids, ends = self._encode_new(new)
+            self.ends.frombytes((ends + len(self.ids)).tobytes())
+            self.ids.frombytes(ids.tobytes())
+            self.characters += sum(map(len, new))
         return index, np.fromiter(accumulate(map(len, cut)), np.int64, len(cut)), np.array(self.ends)
 
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and where each piece's ids end."""
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        if self.cuts:
+            # Before a space and a word a text is cut in any case, so such pieces can follow any other.
+            first = [i for i, p in enumerate(pieces) if i % JOINED == 0 or p[0] != " " or p.isspace()]
+            found = encode(["".join(pieces[a:b]) for a, b in pairwise([*first, len(pieces)])])
+            ids = np.fromiter(chain.from_iterable(found), np.uint32)
+            read = np.cumsum(self.widths[ids])
+            wanted = np.cumsum([len(p.encode()) for p in pieces])
+            last = np.searchsorted(read, wanted)
+            if len(read) and read[-1] == wanted[-1] and (read[last] == wanted).all():
+                return ids, last + 1
+        # Added tokens, or bytes that the vocabulary lacks.
+        found = encode(pieces)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(f) for f in found], dtype=np.int64)
+
     def counts(self, texts: list[str]) -> np.ndarray:
         """Number of ids of each text."""
         index, last, ends = self.encode(texts)
