@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -55,6 +56,26 @@ def test_tree_takes_the_best_splits(table, monkeypatch, bins):
         assert by_depth[:, i] == pytest.approx(best_tree(x, y, weights, x, depth), abs=1e-6)
 
 
+def test_rows_reach_their_nodes_in_small_parts(table, monkeypatch):
+    """Trees do not depend on how many rows are followed at once, nor on how many levels compare all rows."""
+    estimator = forests.ForestRegressor(featuresCol="vec", numTrees=3, maxDepth=7)
+    whole = estimator.fit(table[0])
+    monkeypatch.setattr(forests, "WALKED_ROWS", 64)
+    monkeypatch.setattr(forests, "NEAR_LEVELS", 2)
+    parts = estimator.fit(table[0])
+    for name in ("feature", "threshold", "value", "importances"):
+        assert parts.getOrDefault(name) == whole.getOrDefault(name)
+
+
+def test_last_level_passes_on_no_sums():
+    sums = np.ones((2, 3, 1, 4)).tobytes()
+    found = pd.DataFrame({"tree": [0], "parent": [False], "sums": [sums]})
+    counted = np.full((1, 3), forests.NO_CHILD)
+    kept, ended = (forests._level_splits(counted, 0, 3, 4, last)((0,), found) for last in (False, True))
+    assert kept["sums"][0] == sums and ended["sums"][0] == b""
+    assert kept["splits"][0] == ended["splits"][0]
+
+
 def test_saved_forest_predicts_the_same(spark, table, tmp_path):
     frame, _, y = table
     forest = models.random_forest(frame, num_trees=10, max_depth=5)
