@@ -131,3 +131,11 @@ def test_correlation_equals_pandas_with_gaps(spark):
             else:
                 assert abs(found[a, b] - wanted) < 1e-7, (a, b)
     assert correlation.correlation_matrix(spark.createDataFrame(table).limit(0)).where("r is not null").count() == 0
+
+
+def test_split_of_more_keys_than_are_ordered(spark, monkeypatch):
+    """The test part has the smallest hashes, also where these are counted in ranges."""
+    monkeypatch.setattr(ordering, "ORDERED_HASHES", 100)
+    keys = spark.range(3_001).select(F.col("id").cast("string").alias("k"))
+    rows = ordering.train_test_split(keys, "k").withColumn("h", ordering.split_hash("k", 17)).orderBy("h").collect()
+    assert [r["split"] for r in rows] == ["test"] * 601 + ["train"] * 2_400
